@@ -55,3 +55,13 @@ def is_status(c, status: str) -> Column:
 def is_accepted(c="transaction_last_status") -> Column:
     """Only the exact text 'accepted' counts as a sale."""
     return is_status(c, "accepted")
+
+
+def product_key_text(store_id, sku, name, separator: str = "") -> Column:
+    """Product key: the store id in decimal digits, then sku and name.
+
+    With the default empty separator, keys of different products can
+    collide; a separator such as '|' keeps them apart.
+    """
+    return F.concat_ws(separator, _col(store_id).cast("string"), _col(sku), _col(name)) \
+        if separator else F.concat(_col(store_id).cast("string"), _col(sku), _col(name))

@@ -149,3 +149,162 @@ def top_products(spark, data_dir):
 
 def top_products_allocated(spark, data_dir):
     return reports.top_products(model(spark, data_dir).fact_allocated)
+
+
+# Analyses over the allocated fact ----------------------------------------------
+
+from cardmart.plans import analytics, checks  # noqa: E402
+
+
+def store_daily_accepted(spark, data_dir):
+    return analytics.store_daily_accepted(model(spark, data_dir).fact_allocated)
+
+
+def store_rolling_7day_amount(spark, data_dir):
+    return analytics.store_rolling_7day_amount(store_daily_accepted(spark, data_dir))
+
+
+def country_monthly_volume(spark, data_dir):
+    return analytics.country_monthly_volume(model(spark, data_dir).fact_allocated)
+
+
+def acceptance_rate_by_device_type(spark, data_dir):
+    return analytics.acceptance_rate_by_device_type(model(spark, data_dir).fact_allocated)
+
+
+def card_reuse_across_stores(spark, data_dir, k: int = 3):
+    return analytics.card_reuse_across_stores(model(spark, data_dir).fact_allocated, k)
+
+
+def customer_store_rollup(spark, data_dir):
+    m = model(spark, data_dir)
+    return analytics.customer_store_rollup(m.dim_customers, m.bridge_store_customers,
+                                           m.bridge_store_devices, m.fact_allocated)
+
+
+def store_activation_lag(spark, data_dir):
+    return analytics.store_activation_lag(model(spark, data_dir).fact_allocated)
+
+
+def dormant_stores(spark, data_dir, days: int = 30):
+    m = model(spark, data_dir)
+    return analytics.dormant_stores(m.dim_stores, m.fact_allocated, days)
+
+
+def device_utilization(spark, data_dir):
+    m = model(spark, data_dir)
+    return analytics.device_utilization(m.dim_devices, m.bridge_device_transactions,
+                                        m.dim_transactions)
+
+
+def store_rank_in_country(spark, data_dir):
+    return analytics.store_rank_in_country(model(spark, data_dir).store_performance_allocated)
+
+
+def multi_product_share(spark, data_dir):
+    return analytics.multi_product_share(model(spark, data_dir).fact_allocated)
+
+
+def product_pairs(spark, data_dir):
+    return analytics.product_pairs(model(spark, data_dir).fact_allocated)
+
+
+def hourly_weekday_volume(spark, data_dir):
+    return analytics.hourly_weekday_volume(model(spark, data_dir).dim_transactions)
+
+
+def category_mix_by_country(spark, data_dir):
+    return analytics.category_mix_by_country(model(spark, data_dir).fact_allocated)
+
+
+def amount_sentinel_impact(spark, data_dir):
+    return analytics.amount_sentinel_impact(model(spark, data_dir).fact_allocated_with_source)
+
+
+def new_vs_returning_cards(spark, data_dir):
+    return analytics.new_vs_returning_cards(model(spark, data_dir).fact_allocated)
+
+
+def store_cohort_retention(spark, data_dir):
+    return analytics.store_cohort_retention(model(spark, data_dir).fact_allocated)
+
+
+def approx_top_products(spark, data_dir):
+    return analytics.approx_top_products(model(spark, data_dir).fact_allocated)
+
+
+def approx_distinct_cards_per_store(spark, data_dir):
+    return analytics.approx_distinct_cards_per_store(model(spark, data_dir).fact_allocated)
+
+
+def approx_amount_quantiles(spark, data_dir):
+    return analytics.approx_amount_quantiles(model(spark, data_dir).fact_allocated_with_source)
+
+
+def stratified_sample_transactions(spark, data_dir, seed: int | None = None):
+    """Per-status sample of the transaction dimension.  The seed used is
+    logged and written to ``samples/last_seed.txt`` in the work folder."""
+    from cardmart.config import work_root
+    from cardmart.operators.sampling import stratified_sample
+    from cardmart.sources.tables import TableStore
+    import logging
+    sample = stratified_sample(model(spark, data_dir).dim_transactions, "status", seed)
+    logging.getLogger("cardmart").info("stratified sample seed: %d", sample.seed)
+    TableStore(spark, work_root(spark)).put_text("samples/last_seed.txt", f"{sample.seed}\n")
+    return sample.rows
+
+
+# Data quality ---------------------------------------------------------------------
+
+def _raw_tables(spark, data_dir):
+    r = raw(spark, data_dir)
+    return {"store": r.stores, "device": r.devices, "transaction": r.transactions}
+
+
+def raw_row_quarantine(spark, data_dir):
+    return checks.raw_row_quarantine(_raw_tables(spark, data_dir))
+
+
+def referential_orphans(spark, data_dir):
+    m = model(spark, data_dir)
+    return checks.referential_orphans(m.stage_stores, m.stage_devices, m.stage_transactions)
+
+
+def check_not_null_declared(spark, data_dir):
+    m = model(spark, data_dir)
+    tables = {t: m.layer(t) for t, _ in checks.NOT_NULL_DECLARED}
+    return checks.check_not_null(tables)
+
+
+def check_unique_declared(spark, data_dir):
+    m = model(spark, data_dir)
+    tables = {t: m.layer(t) for t, _ in checks.UNIQUE_DECLARED}
+    return checks.check_unique(tables)
+
+
+def check_fact_grain(spark, data_dir):
+    m = model(spark, data_dir)
+    return checks.check_fact_grain({"as_written": m.fact_as_written,
+                                    "allocated": m.fact_allocated})
+
+
+def product_key_collisions(spark, data_dir):
+    m = model(spark, data_dir)
+    return checks.product_key_collisions(m.stage_transactions, m.stage_devices, m.cutoff)
+
+
+def conflicting_transaction_versions(spark, data_dir):
+    return checks.conflicting_transaction_versions(model(spark, data_dir).dim_transactions)
+
+
+def duplicate_export_rows(spark, data_dir):
+    return checks.duplicate_export_rows(raw(spark, data_dir).transactions)
+
+
+def late_arriving_transactions(spark, data_dir, hours: int = 24):
+    m = model(spark, data_dir)
+    return checks.late_arriving_transactions(m.stage_transactions, m.cutoff, hours)
+
+
+def check_text_lengths(spark, data_dir):
+    return checks.check_text_lengths(_raw_tables(spark, data_dir))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.functions import on_or_after
+from cardmart.functions import on_or_after, product_key_text
 
 
 def loaded_at(run_ts: dt.datetime):
@@ -62,7 +62,7 @@ def product_id(store_id, sku, name):
     Different products can share a key (store 1 with sku '23' and store 12
     with sku '3'); ``product_key_collisions`` reports them.
     """
-    return F.concat(F.col(store_id).cast("string"), F.col(sku), F.col(name))
+    return product_key_text(store_id, sku, name)
 
 
 def sold_products(transactions: DataFrame, devices: DataFrame,
