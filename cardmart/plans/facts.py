@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions import round_half_up
+from cardmart.operators.skew import fanout_join
 from cardmart.plans.dimensions import loaded_at
 from cardmart.schemas import FACT_COLUMNS
 
@@ -66,13 +67,35 @@ def product_side(bridge_store_products: DataFrame, dim_products: DataFrame) -> D
         "product_id")
 
 
+def flag_amount_variants(stores_side: DataFrame) -> DataFrame:
+    """Mark store-side rows whose transaction has another row equal in every
+    column but the amount.
+
+    Store-side rows are distinct (every input is), and the fact keeps all of
+    their columns except that the amount becomes a rounded share; two rows
+    can therefore only coincide in the fact when they differ in amount alone
+    and their shares round alike.  Only the rows flagged here need the
+    fact's DISTINCT; a narrow grouping finds them before the fan-out.
+    """
+    others = [c for c in stores_side.columns if c != "source_amount"]
+    variants = (stores_side.groupBy(*others).agg(F.count("*").alias("_n"))
+                .where(F.col("_n") > 1).select("transaction_id").distinct()
+                .withColumn("_variant", F.lit(True)))
+    return (stores_side.join(variants, "transaction_id", "left")
+            .withColumn("_variant", F.coalesce("_variant", F.lit(False))))
+
+
 def _finish(joined: DataFrame, amount, run_ts: dt.datetime, keep_source_amount: bool) -> DataFrame:
+    """Select the fact columns; rows of flagged transactions are deduplicated,
+    all others are distinct already."""
     cols = [c if c != "transaction_amount" else amount.alias("transaction_amount")
             for c in FACT_COLUMNS if c != "loaded_at"]
     cols.append(loaded_at(run_ts))
     if keep_source_amount:
         cols.append("source_amount")
-    return joined.select(*cols).distinct()
+    plain = joined.where(~F.col("_variant")).select(*cols)
+    variants = joined.where(F.col("_variant")).select(*cols).distinct()
+    return plain.unionByName(variants)
 
 
 def fact_as_written(stores_side: DataFrame, products: DataFrame, run_ts: dt.datetime,
@@ -81,7 +104,9 @@ def fact_as_written(stores_side: DataFrame, products: DataFrame, run_ts: dt.date
 
     ``transaction_amount`` is the amount divided by the sum of amounts over
     all joined rows of the same product, rounded half away from zero to six
-    places, NULL when that sum is zero.  The per-product sum is computed
+    places, NULL when that sum is zero.  The pairing itself is a salted join,
+    since a busy store's transactions times its products would otherwise be
+    produced by one task.  The per-product sum is computed
     without materialising the pairs: per store, the sum over its transaction
     rows; per product, the sum of its stores' sums over its product rows.
     """
@@ -90,7 +115,9 @@ def fact_as_written(stores_side: DataFrame, products: DataFrame, run_ts: dt.date
                      .join(store_total, "store_id")
                      .groupBy("product_id")
                      .agg(F.sum("store_total").alias("product_total")))
-    joined = stores_side.join(products.join(product_total, "product_id"), "store_id")
+    joined = fanout_join(flag_amount_variants(stores_side),
+                         products.join(product_total, "product_id"), "store_id",
+                         ["transaction_id", "device_id"])
     amount = round_half_up(
         F.when(F.col("product_total") != 0, F.col("source_amount") / F.col("product_total")),
         6, "decimal(38,6)")
@@ -107,7 +134,8 @@ def fact_allocated(stores_side: DataFrame, products: DataFrame,
     the amount divided by the number of distinct products among the joined
     rows of the transaction, rounded half away from zero to six places.
     """
-    joined = (stores_side.join(bridge_product_transactions, "transaction_id")
+    joined = (flag_amount_variants(stores_side)
+              .join(bridge_product_transactions, "transaction_id")
               .join(products, ["store_id", "product_id"]))
     counts = (joined.select("transaction_id", "product_id").distinct()
               .groupBy("transaction_id").agg(F.count("*").alias("products")))

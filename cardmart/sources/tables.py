@@ -21,6 +21,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A Parquet file is split by row group, so a large export written as one
+    row group is read by a single task and every row-level expression after
+    it (label cleaning, hashing) runs there.  Such a scan is redistributed
+    round-robin; a scan with enough splits is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class RawExports:
     """The three raw exports (plus the later re-export) held in one folder."""
@@ -30,7 +44,8 @@ class RawExports:
 
     def _read(self, name: str, schema) -> DataFrame:
         df = read_table(self.spark, self.folder, name)
-        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spread(df)
 
     @property
     def stores(self) -> DataFrame:
