@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart.config import DEFAULT_CUTOFF, DEFAULT_RUN_TS
 from cardmart.plans import marts, reports
 from cardmart.plans.model import Model
-from cardmart.sources.tables import RawExports
+from cardmart.sources.tables import RawExports, TableStore
 
 
 def model(spark: SparkSession, data_dir: str, cutoff: dt.date | None = DEFAULT_CUTOFF,
@@ -308,3 +308,104 @@ def late_arriving_transactions(spark, data_dir, hours: int = 24):
 
 def check_text_lengths(spark, data_dir):
     return checks.check_text_lengths(_raw_tables(spark, data_dir))
+
+
+# Stateful runs: merges, history and warehouse builds -------------------------------
+
+import hashlib  # noqa: E402
+
+from cardmart.operators import history as history_ops  # noqa: E402
+from cardmart.operators.merge import merge_upsert  # noqa: E402
+from cardmart.plans import dimensions, staging  # noqa: E402
+from cardmart.plans.build import HISTORY, Warehouse  # noqa: E402
+
+#: Run times of the daily run that follows the nightly build, and of the two
+#: history runs (later than the load time, a day apart).
+NEXT_RUN_TS = DEFAULT_RUN_TS + dt.timedelta(days=1)
+HISTORY_RUNS = (DEFAULT_RUN_TS + dt.timedelta(hours=1), NEXT_RUN_TS + dt.timedelta(hours=1))
+
+
+def table_store(spark: SparkSession, job: str, data_dir: str, *params) -> "TableStore":
+    """The job's own versioned tables, under the session's shared work folder,
+    kept apart per input folder and parameters."""
+    from cardmart.config import work_root
+    from cardmart.sources.tables import TableStore
+    tag = hashlib.sha1(repr((data_dir.rstrip("/"),) + params).encode()).hexdigest()[:12]
+    return TableStore(spark, f"{work_root(spark)}/cardmart/{job}/{tag}")
+
+
+def _warehouse(spark, data_dir, job, cutoff=DEFAULT_CUTOFF):
+    return Warehouse(table_store(spark, job, data_dir, str(cutoff)))
+
+
+def nightly_full_build(spark, data_dir, cutoff: dt.date | None = DEFAULT_CUTOFF,
+                       run_ts: dt.datetime = DEFAULT_RUN_TS):
+    """Rebuild every layer from the raw exports, publish each table
+    atomically, run the history snapshot, and return the published
+    documented store mart."""
+    wh = _warehouse(spark, data_dir, "warehouse", cutoff)
+    built = wh.full_build(model(spark, data_dir, cutoff, run_ts))
+    return built["store_performance_allocated"]
+
+
+def incremental_daily_build(spark, data_dir, cutoff: dt.date | None = DEFAULT_CUTOFF,
+                            first_run: dt.datetime = DEFAULT_RUN_TS,
+                            next_run: dt.datetime = NEXT_RUN_TS):
+    """Nightly build over the transaction export, then a daily run merging
+    the later re-export into every layer by key; returns the merged
+    transaction dimension."""
+    wh = _warehouse(spark, data_dir, "warehouse", cutoff)
+    wh.full_build(model(spark, data_dir, cutoff, first_run))
+    r = raw(spark, data_dir)
+    batch = Model(r.stores, r.devices, r.reexport, cutoff=cutoff, run_ts=next_run)
+    return wh.incremental(batch)["dim_transactions"]
+
+
+def _history_sources(spark, data_dir, cutoff, loaded):
+    r = raw(spark, data_dir)
+    first = model(spark, data_dir, cutoff, loaded).dim_transactions
+    batch = dimensions.dim_transactions(staging.stage_transactions(r.reexport), cutoff, loaded)
+    return first, merge_upsert(first, batch, ["id"])
+
+
+def transactions_history_snapshot(spark, data_dir, cutoff: dt.date | None = DEFAULT_CUTOFF,
+                                  loaded: dt.datetime = DEFAULT_RUN_TS,
+                                  runs: tuple[dt.datetime, dt.datetime] = HISTORY_RUNS):
+    """History of the transaction dimension over two runs: the first over the
+    transaction export, the second after merging the re-export.  Both use
+    one load time, so only real changes open versions."""
+    wh = Warehouse(table_store(spark, "history", data_dir, str(cutoff), str(loaded)))
+    first, second = _history_sources(spark, data_dir, cutoff, loaded)
+    wh.snapshot(first, runs[0])
+    return wh.snapshot(second, runs[1])
+
+
+def snapshot_current_transactions(spark, data_dir):
+    return history_ops.current_versions(transactions_history_snapshot(spark, data_dir))
+
+
+def status_transition_counts(spark, data_dir):
+    return history_ops.status_transitions(transactions_history_snapshot(spark, data_dir),
+                                          HISTORY_RUNS[1])
+
+
+def merge_new_columns_stores(spark, data_dir, cutoff: dt.date | None = DEFAULT_CUTOFF,
+                             run_ts: dt.datetime = DEFAULT_RUN_TS,
+                             split: dt.date = dt.date(2022, 12, 1)):
+    """Upsert a batch of stores carrying ``customer_id`` into a store
+    dimension that lacks it; the stored dimension gains the column."""
+    from cardmart.config import run_stamp
+    from cardmart.functions import on_or_after
+    from pyspark.sql import functions as F
+    staged = model(spark, data_dir, cutoff, run_ts).stage_stores
+    store = table_store(spark, "store_columns", data_dir, str(cutoff), str(split))
+    target = dimensions.dim_stores(staged.where(~on_or_after("created_at", split)), cutoff, run_ts)
+    target = store.write(target, "dim_stores", "0-target", skip_if_done=True)
+    batch = (staged.where(on_or_after("created_at", split))
+             .select("id", "name", "address", "city", "country", "typology", "created_at",
+                     "customer_id").distinct()
+             .select("id", "name", "address", "city", "country", "typology", "created_at",
+                     dimensions.loaded_at(run_ts), "customer_id"))
+    merged = merge_upsert(target, batch, ["id"], add_new_columns=True)
+    return store.write(merged, "dim_stores", "1-" + run_stamp(run_ts), skip_if_done=True) \
+        .select(*merged.columns).withColumn("customer_id", F.col("customer_id").cast("long"))
