@@ -409,3 +409,46 @@ def merge_new_columns_stores(spark, data_dir, cutoff: dt.date | None = DEFAULT_C
     merged = merge_upsert(target, batch, ["id"], add_new_columns=True)
     return store.write(merged, "dim_stores", "1-" + run_stamp(run_ts), skip_if_done=True) \
         .select(*merged.columns).withColumn("customer_id", F.col("customer_id").cast("long"))
+
+
+# Ingest: workbooks and delimited files -----------------------------------------------
+
+from cardmart import schemas  # noqa: E402
+from cardmart.sources import delimited, workbooks  # noqa: E402
+
+
+def _ingest_workbooks(spark, data_dir, kind: str, schema):
+    store = table_store(spark, "ingest", data_dir)
+    rows = workbooks.load_workbooks(raw(spark, data_dir).workbooks, schema, f"{kind}_")
+    return store.write(rows, f"raw_{kind}", "current")
+
+
+def ingest_store_workbooks(spark, data_dir):
+    """Load every store workbook into the raw store table (published, then returned)."""
+    return _ingest_workbooks(spark, data_dir, "store", schemas.RAW_STORE)
+
+
+def ingest_device_workbooks(spark, data_dir):
+    return _ingest_workbooks(spark, data_dir, "device", schemas.RAW_DEVICE)
+
+
+def ingest_transaction_workbooks(spark, data_dir):
+    return _ingest_workbooks(spark, data_dir, "transaction", schemas.RAW_TRANSACTION)
+
+
+def load_delimited_exports(spark, data_dir):
+    """Parse the delimited export lines; valid rows go to the raw transaction
+    table and invalid lines to the quarantine, both published."""
+    store = table_store(spark, "ingest", data_dir)
+    valid, quarantined = delimited.parse_lines(raw(spark, data_dir).export_lines)
+    store.write(quarantined, "export_quarantine", "current")
+    return store.write(valid, "raw_transaction_from_exports", "current")
+
+
+def export_delimited(spark, data_dir, files: int = 8):
+    """Write the raw transaction table as delimited files (header in each)
+    under the work folder and return the data line of every row."""
+    transactions = raw(spark, data_dir).transactions
+    store = table_store(spark, "export", data_dir)
+    delimited.write_delimited(transactions, store.path("transaction_export", "current"), files)
+    return delimited.format_lines(transactions)
