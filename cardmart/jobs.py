@@ -452,3 +452,63 @@ def export_delimited(spark, data_dir, files: int = 8):
     store = table_store(spark, "export", data_dir)
     delimited.write_delimited(transactions, store.path("transaction_export", "current"), files)
     return delimited.format_lines(transactions)
+
+
+# Graphs and learned models -------------------------------------------------------------
+
+from cardmart.functions import unknown_pseudonym  # noqa: E402
+from cardmart.operators.graph import connected_components  # noqa: E402
+from cardmart.plans import learning  # noqa: E402
+
+#: The refusal model trains on a wider window than the marts.
+REFUSAL_CUTOFF = dt.date(2022, 9, 1)
+REFUSAL_SPLIT = dt.datetime(2022, 12, 1)
+
+
+def card_store_components(spark, data_dir):
+    """Stores linked by shared cards, grouped transitively into networks."""
+    from pyspark.sql import functions as F
+    from cardmart.config import work_root
+    work_root(spark)
+    fact = model(spark, data_dir).fact_allocated
+    edges = (fact.where(F.col("transaction_card_number") != unknown_pseudonym())
+             .select("store_id", F.col("transaction_card_number").alias("card")))
+    labels = connected_components(fact.select("store_id"), edges, "store_id", "card")
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select("store_id", "component", "size")
+
+
+def product_association_rules(spark, data_dir):
+    return learning.product_association_rules(model(spark, data_dir).fact_allocated)
+
+
+def refusal_model(spark, data_dir, cutoff: dt.date = REFUSAL_CUTOFF,
+                  split: dt.datetime = REFUSAL_SPLIT):
+    """Train a refusal classifier on earlier transactions, save it, report its
+    held-out area under the ROC curve, and return the scores of the later
+    transactions."""
+    import logging
+    m = model(spark, data_dir, cutoff)
+    examples = learning.refusal_examples(m.dim_transactions, m.bridge_device_transactions,
+                                         m.dim_devices)
+    features = learning.refusal_features(examples)
+    fitted, scored = learning.fit_refusal_model(features, split)
+    store = table_store(spark, "refusal_model", data_dir, str(cutoff), str(split))
+    fitted.write().overwrite().save(store.path("model", "current"))
+    scored = store.write(scored, "scores", "current")
+    auc = learning.area_under_roc(scored)
+    store.put_text("held_out_auc.txt", f"{auc:.6f}\n")
+    logging.getLogger("cardmart").info("refusal model held-out AUC %.4f", auc)
+    return scored.select("id", "p_refused")
+
+
+def store_segments(spark, data_dir, k: int = 5):
+    return learning.store_segments(model(spark, data_dir).fact_allocated, k)
+
+
+def store_volume_forecast(spark, data_dir):
+    return learning.store_volume_forecast(store_daily_accepted(spark, data_dir))
+
+
+def amount_anomaly_scores(spark, data_dir):
+    return learning.amount_anomaly_scores(model(spark, data_dir).fact_allocated_with_source)
