@@ -110,7 +110,7 @@ def device_type_share(spark, data_dir):
 
 
 def minutes_to_nth_accepted(spark, data_dir, n: int = 5):
-    return marts.minutes_to_nth_accepted(model(spark, data_dir).fact_allocated, n)
+    return marts.minutes_to_nth_accepted(model(spark, data_dir).shared("fact_allocated"), n)
 
 
 # Business questions -----------------------------------------------------------
@@ -183,12 +183,12 @@ def customer_store_rollup(spark, data_dir):
 
 
 def store_activation_lag(spark, data_dir):
-    return analytics.store_activation_lag(model(spark, data_dir).fact_allocated)
+    return analytics.store_activation_lag(model(spark, data_dir).shared("fact_allocated"))
 
 
 def dormant_stores(spark, data_dir, days: int = 30):
     m = model(spark, data_dir)
-    return analytics.dormant_stores(m.dim_stores, m.fact_allocated, days)
+    return analytics.dormant_stores(m.dim_stores, m.shared("fact_allocated"), days)
 
 
 def device_utilization(spark, data_dir):
@@ -202,11 +202,11 @@ def store_rank_in_country(spark, data_dir):
 
 
 def multi_product_share(spark, data_dir):
-    return analytics.multi_product_share(model(spark, data_dir).fact_allocated)
+    return analytics.multi_product_share(model(spark, data_dir).shared("fact_allocated"))
 
 
 def product_pairs(spark, data_dir):
-    return analytics.product_pairs(model(spark, data_dir).fact_allocated)
+    return analytics.product_pairs(model(spark, data_dir).shared("fact_allocated"))
 
 
 def hourly_weekday_volume(spark, data_dir):
@@ -222,11 +222,11 @@ def amount_sentinel_impact(spark, data_dir):
 
 
 def new_vs_returning_cards(spark, data_dir):
-    return analytics.new_vs_returning_cards(model(spark, data_dir).fact_allocated)
+    return analytics.new_vs_returning_cards(model(spark, data_dir).shared("fact_allocated"))
 
 
 def store_cohort_retention(spark, data_dir):
-    return analytics.store_cohort_retention(model(spark, data_dir).fact_allocated)
+    return analytics.store_cohort_retention(model(spark, data_dir).shared("fact_allocated"))
 
 
 def approx_top_products(spark, data_dir):
@@ -511,4 +511,4 @@ def store_volume_forecast(spark, data_dir):
 
 
 def amount_anomaly_scores(spark, data_dir):
-    return learning.amount_anomaly_scores(model(spark, data_dir).fact_allocated_with_source)
+    return learning.amount_anomaly_scores(model(spark, data_dir).shared("fact_allocated_with_source"))

@@ -33,7 +33,11 @@ LAYERS = [
 class Model:
     def __init__(self, raw_stores: DataFrame, raw_devices: DataFrame,
                  raw_transactions: DataFrame, cutoff: dt.date | None = DEFAULT_CUTOFF,
-                 run_ts: dt.datetime = DEFAULT_RUN_TS, salt: str = ""):
+                 run_ts: dt.datetime = DEFAULT_RUN_TS, salt: str = "",
+                 share_intermediates: bool = True):
+        self.share_intermediates = share_intermediates
+        self._provided: set[str] = set()
+        self._shared: dict[str, DataFrame] = {}
         self.raw_stores = raw_stores
         self.raw_devices = raw_devices
         self.raw_transactions = raw_transactions
@@ -52,8 +56,27 @@ class Model:
             if name not in LAYERS:
                 raise KeyError(f"unknown layer {name!r}")
             self.__dict__[name] = df
+            self._provided.add(name)
         return self
 
+    def shared(self, name: str) -> DataFrame:
+        """A layer that several computations read, materialised once.
+
+        Unless the layer was supplied as a stored table, it is written to the
+        session's checkpoint folder (reliable storage, so a lost executor
+        does not force a recomputation from the raw exports) and read back by
+        every consumer.  With ``share_intermediates=False`` the plan is
+        returned as is.
+        """
+        if name in self._provided or not self.share_intermediates:
+            return self.layer(name)
+        if name not in self._shared:
+            from cardmart.config import work_root
+            df = self.layer(name)
+            work_root(df.sparkSession)
+            self._shared[name] = df.checkpoint()
+        return self._shared[name]
+
     # staging
     @cached_property
     def stage_devices(self) -> DataFrame:
@@ -124,7 +147,7 @@ class Model:
 
     @cached_property
     def fact_as_written(self) -> DataFrame:
-        return facts.fact_as_written(self.store_side, self.product_side, self.run_ts)
+        return facts.fact_as_written(self.shared("store_side"), self.product_side, self.run_ts)
 
     @cached_property
     def fact_allocated(self) -> DataFrame:
@@ -141,19 +164,25 @@ class Model:
     # marts
     @cached_property
     def store_performance(self) -> DataFrame:
-        return marts.store_performance(self.fact_as_written, self.run_ts)
+        return marts.store_performance(self.shared("fact_as_written"), self.run_ts)
 
     @cached_property
     def device_performance(self) -> DataFrame:
-        return marts.device_performance(self.fact_as_written)
+        return marts.device_performance(self.shared("fact_as_written"))
 
     @cached_property
     def store_performance_allocated(self) -> DataFrame:
-        return marts.store_performance_allocated(self.fact_allocated, self.run_ts)
+        return marts.store_performance_allocated(self.shared("fact_allocated"), self.run_ts)
 
     @cached_property
     def device_type_share(self) -> DataFrame:
-        return marts.device_type_share(self.fact_allocated)
+        return marts.device_type_share(self.shared("fact_allocated"))
 
     def layer(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def use_stored(self, name: str, df: DataFrame) -> "Model":
+        """Like ``use`` for one layer, also for layers outside ``LAYERS``."""
+        self.__dict__[name] = df
+        self._provided.add(name)
+        return self
