@@ -38,6 +38,8 @@ def _norm(v):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         v = v.item()
         if isinstance(v, float):
