@@ -90,10 +90,26 @@ class Model:
     def stage_transactions(self) -> DataFrame:
         return staging.stage_transactions(self.raw_transactions, self.salt)
 
+    @cached_property
+    def stores_since(self) -> DataFrame:
+        """Staged stores registered on or after the cutoff."""
+        if "stage_stores" in self._provided:
+            return self.stage_stores
+        return staging.stage_stores(staging.raw_since(self.raw_stores, "store", self.cutoff),
+                                    self.salt)
+
+    @cached_property
+    def transactions_since(self) -> DataFrame:
+        """Staged transactions that happened on or after the cutoff."""
+        if "stage_transactions" in self._provided:
+            return self.stage_transactions
+        return staging.stage_transactions(
+            staging.raw_since(self.raw_transactions, "transaction", self.cutoff), self.salt)
+
     # dimensions
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return dimensions.dim_customers(self.stage_stores, self.cutoff, self.run_ts)
+        return dimensions.dim_customers(self.stores_since, self.cutoff, self.run_ts)
 
     @cached_property
     def dim_devices(self) -> DataFrame:
@@ -101,29 +117,29 @@ class Model:
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return dimensions.dim_products(self.stage_transactions, self.stage_devices, self.cutoff)
+        return dimensions.dim_products(self.transactions_since, self.stage_devices, self.cutoff)
 
     @cached_property
     def dim_stores(self) -> DataFrame:
-        return dimensions.dim_stores(self.stage_stores, self.cutoff, self.run_ts)
+        return dimensions.dim_stores(self.stores_since, self.cutoff, self.run_ts)
 
     @cached_property
     def dim_transactions(self) -> DataFrame:
-        return dimensions.dim_transactions(self.stage_transactions, self.cutoff, self.run_ts)
+        return dimensions.dim_transactions(self.transactions_since, self.cutoff, self.run_ts)
 
     # bridges
     @cached_property
     def bridge_device_transactions(self) -> DataFrame:
-        return bridges.bridge_device_transactions(self.stage_transactions, self.cutoff)
+        return bridges.bridge_device_transactions(self.transactions_since, self.cutoff)
 
     @cached_property
     def bridge_product_transactions(self) -> DataFrame:
-        return bridges.bridge_product_transactions(self.stage_transactions, self.stage_devices,
+        return bridges.bridge_product_transactions(self.transactions_since, self.stage_devices,
                                                    self.cutoff)
 
     @cached_property
     def bridge_store_customers(self) -> DataFrame:
-        return bridges.bridge_store_customers(self.stage_stores, self.cutoff)
+        return bridges.bridge_store_customers(self.stores_since, self.cutoff)
 
     @cached_property
     def bridge_store_devices(self) -> DataFrame:
@@ -131,7 +147,7 @@ class Model:
 
     @cached_property
     def bridge_store_products(self) -> DataFrame:
-        return bridges.bridge_store_products(self.stage_transactions, self.stage_devices,
+        return bridges.bridge_store_products(self.transactions_since, self.stage_devices,
                                              self.cutoff)
 
     # facts

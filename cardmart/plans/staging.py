@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardmart.functions import (clean_label, fill_sentinel, fill_unknown, pseudonym,
                                 strip_identifier)
 from cardmart.schemas import REQUIRED_COLUMNS
+from cardmart.sources.tables import spread
 
 
 def _all_present(cols: list[str]) -> Column:
@@ -24,14 +25,14 @@ def _all_present(cols: list[str]) -> Column:
 
 def stage_devices(raw: DataFrame) -> DataFrame:
     """Devices with an id and a store; the model code becomes text."""
-    return (raw.where(_all_present(REQUIRED_COLUMNS["device"]))
+    return (spread(raw.where(_all_present(REQUIRED_COLUMNS["device"])))
             .select("id", fill_unknown("type").alias("type"), "store_id")
             .distinct())
 
 
 def stage_stores(raw: DataFrame, salt: str = "") -> DataFrame:
     """Stores with an id, an owner and a registration time; address pseudonymised."""
-    return (raw.where(_all_present(REQUIRED_COLUMNS["store"]))
+    return (spread(raw.where(_all_present(REQUIRED_COLUMNS["store"])))
             .select("id", "name",
                     pseudonym(fill_unknown("address"), salt).alias("address"),
                     fill_unknown("city").alias("city"),
@@ -48,7 +49,7 @@ def clean_transactions(raw: DataFrame, salt: str = "") -> DataFrame:
     The card pseudonym is kept as its decimal text, as the staged table
     declares; the dimension turns it back into a number.
     """
-    return (raw.where(_all_present(REQUIRED_COLUMNS["transaction"]))
+    return (spread(raw.where(_all_present(REQUIRED_COLUMNS["transaction"])))
             .select("id", "device_id",
                     clean_label("product_name").alias("product_name"),
                     fill_unknown("product_sku").alias("product_sku"),
@@ -67,6 +68,23 @@ def stage_transactions(raw: DataFrame, salt: str = "") -> DataFrame:
     return clean_transactions(raw, salt).distinct()
 
 
+def raw_since(raw: DataFrame, table: str, cutoff) -> DataFrame:
+    """Raw rows that can reach a dated model layer, filtered before staging.
+
+    Staging leaves store ``created_at`` unchanged and sets a transaction's
+    ``happened_at`` to ``created_at`` when missing, so these raw conditions
+    equal the cutoff on the staged rows.  Written on raw columns, they reach
+    the Parquet scan and skip row groups outside the dates.
+    """
+    from cardmart.functions import on_or_after
+    if cutoff is None:
+        return raw
+    if table == "store":
+        return raw.where(on_or_after("created_at", cutoff))
+    return raw.where(on_or_after("happened_at", cutoff)
+                     | (F.col("happened_at").isNull() & on_or_after("created_at", cutoff)))
+
+
 def quarantine(raw: DataFrame, source: str) -> DataFrame:
     """Raw rows that staging drops, each with the names of its missing columns.
 

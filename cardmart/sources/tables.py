@@ -27,7 +27,8 @@ def spread(df: DataFrame) -> DataFrame:
     A Parquet file is split by row group, so a large export written as one
     row group is read by a single task and every row-level expression after
     it (label cleaning, hashing) runs there.  Such a scan is redistributed
-    round-robin; a scan with enough splits is left alone.
+    round-robin; a scan with enough splits is left alone.  Filters are not
+    pushed below the redistribution, so apply it after the scan's filters.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -44,8 +45,7 @@ class RawExports:
 
     def _read(self, name: str, schema) -> DataFrame:
         df = read_table(self.spark, self.folder, name)
-        df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        return spread(df)
+        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
     @property
     def stores(self) -> DataFrame:
