@@ -22,15 +22,32 @@ def on_or_after(c, cutoff: dt.date | None) -> Column:
     col = _col(c)
     if cutoff is None:
         return col.isNotNull()
-    midnight = dt.datetime(cutoff.year, cutoff.month, cutoff.day)
-    return col >= F.lit(midnight).cast("timestamp_ntz")
+    return col >= wall_clock(dt.datetime(cutoff.year, cutoff.month, cutoff.day))
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A timestamp_ntz literal of the given wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone shifts it (a Python datetime literal would be read as local time).
+    """
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _minute_number(c) -> Column:
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))
+    return F.floor(micros / 60_000_000)
 
 
 def minutes_between(start, end) -> Column:
     """Minute boundaries crossed from start to end: both are truncated to the
-    minute and subtracted, so 10:00:50 -> 10:01:10 is one minute."""
-    return F.timestamp_diff("MINUTE", F.date_trunc("minute", _col(start)),
-                            F.date_trunc("minute", _col(end)))
+    minute and subtracted, so 10:00:50 -> 10:01:10 is one minute.  Computed
+    on wall-clock minute numbers, so no time zone or daylight-saving change
+    enters (``date_trunc`` would turn the value into a zoned timestamp)."""
+    return (_minute_number(end) - _minute_number(start)).cast("long")
 
 
 def seconds_between(start, end) -> Column:

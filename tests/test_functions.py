@@ -42,3 +42,16 @@ def test_minutes_count_boundaries(spark):
                                  dt.datetime(2022, 10, 3, 10, 1, 10))],
                                "a timestamp_ntz, b timestamp_ntz")
     assert df.select(minutes_between("a", "b").alias("m")).first().m == 1
+
+
+def test_minutes_ignore_session_time_zone(spark):
+    # 02:30 does not exist in New York on 2022-03-13; wall-clock minutes still count 31.
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2022, 3, 13, 1, 59, 0),
+                                     dt.datetime(2022, 3, 13, 2, 30, 0))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        assert df.select(minutes_between("a", "b").alias("m")).first().m == 31
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
