@@ -34,12 +34,21 @@ def wall_clock(value: dt.datetime) -> Column:
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-_EPOCH = "1970-01-01 00:00:00"
+def _minute_number(c) -> Column:
+    """Minutes from 1970-01-01 00:00 to the wall-clock minute of ``c``.
 
+    Built from the calendar date, hour and minute, which Spark reads from a
+    timestamp_ntz without any time zone (``timestamp_diff`` on such values
+    applies the session zone, and so daylight-saving shifts).
+    """
+    col = _col(c)
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long")
+    return (days * 24 + F.hour(col)) * 60 + F.minute(col)
 
-def _minute_number(c) -> Column:
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))
-    return F.floor(micros / 60_000_000)
+
+def _second_number(c) -> Column:
+    """Seconds (with their fraction) from 1970-01-01 to ``c``, zone-free."""
+    return (_minute_number(c) * 60).cast("decimal(20,0)") + F.extract(F.lit("SECOND"), _col(c))
 
 
 def minutes_between(start, end) -> Column:
@@ -51,8 +60,8 @@ def minutes_between(start, end) -> Column:
 
 
 def seconds_between(start, end) -> Column:
-    """Whole seconds from start to end, truncated toward zero."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds from start to end, truncated toward zero, on wall-clock time."""
+    return (_second_number(end) - _second_number(start)).cast("long")
 
 
 def month_start(c) -> Column:

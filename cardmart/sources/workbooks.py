@@ -163,9 +163,13 @@ def _typed(field: T.StructField, v: Column, k: Column, path: Column, row: Column
         serial = F.when(k == "n", number).otherwise(
             F.when(integer_text, F.trim(v).try_cast(T.DecimalType(38, 6))))
         seconds = F.round(serial * 86400, 0).cast("long")
-        epoch = F.lit("1899-12-30 00:00:00").cast("timestamp_ntz")
+        day = F.date_add(F.lit("1899-12-30").cast("date"), F.floor(seconds / 86400).cast("int"))
+        rest = F.pmod(seconds, F.lit(86400))
+        stamp = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                     (rest / 3600).cast("int"), (F.pmod(rest, 3600) / 60).cast("int"),
+                                     F.pmod(rest, 60).cast("decimal(8,6)"))
         return (F.when(missing, F.lit(None).cast("timestamp_ntz"))
-                .when(serial.isNotNull(), F.timestamp_add("SECOND", seconds, epoch))
+                .when(serial.isNotNull(), stamp)
                 .otherwise(_fail(path, row, field.name, v)))
     raise TypeError(f"unsupported column type {dtype}")
 
