@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmart.operators.rank import competition_rank
 from cardmart.functions import (is_accepted, is_status, month_start, round_half_up,
                                 seconds_between, unknown_pseudonym)
 
@@ -150,14 +151,16 @@ def device_utilization(dim_devices: DataFrame, bridge_device_transactions: DataF
 
 def store_rank_in_country(store_mart: DataFrame) -> DataFrame:
     """Competition rank of each store's accepted money within its country
-    (ties share a rank and leave gaps), with the number of ranked stores."""
+    (ties share a rank and leave gaps), with the number of ranked stores.
+    Ranked by ranges of amounts, so a country with very many stores is not
+    sorted in one task."""
     ranked = store_mart.where(F.col("total_accepted_transactions_amount").isNotNull())
-    by_country = Window.partitionBy("store_country")
-    return ranked.select(
-        "store_id", "store_country", "total_accepted_transactions_amount",
-        F.rank().over(by_country.orderBy(F.desc("total_accepted_transactions_amount")))
-        .cast("long").alias("rank"),
-        F.count("*").over(by_country).alias("stores_in_country"))
+    return competition_rank(ranked.select("store_id", "store_country",
+                                          "total_accepted_transactions_amount"),
+                            "store_country", "total_accepted_transactions_amount",
+                            size_col="stores_in_country") \
+        .select("store_id", "store_country", "total_accepted_transactions_amount", "rank",
+                "stores_in_country")
 
 
 def multi_product_share(fact: DataFrame) -> DataFrame:

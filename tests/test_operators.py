@@ -86,3 +86,15 @@ def test_product_pairs_match_brute_force(spark):
             expected[(a, b)] += 1
     got = {(r.name_a, r.name_b): r.transactions for r in product_pairs(df).collect()}
     assert got == dict(expected)
+
+
+def test_competition_rank_matches_counting(spark):
+    from cardmart.operators.rank import competition_rank
+    import random
+    rng = random.Random(5)
+    rows = [(g, rng.randint(0, 50 if g == "big" else 5)) for g in ["big"] * 2000 + ["small"] * 7]
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id long, g string, v long")
+    got = {r.id: (r.rank, r.group_rows) for r in competition_rank(df, "g", "v", buckets=16).collect()}
+    for i, (g, v) in enumerate(rows):
+        same = [w for h, w in rows if h == g]
+        assert got[i] == (1 + sum(w > v for w in same), len(same))
