@@ -11,12 +11,20 @@ Run parameters default to those in ``cardmart.config``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardmart import schemas
 from cardmart.config import DEFAULT_CUTOFF, DEFAULT_RUN_TS
-from cardmart.plans import marts, reports
+from cardmart.functions import unknown_pseudonym
+from cardmart.operators import history as history_ops
+from cardmart.operators.graph import connected_components
+from cardmart.operators.merge import merge_upsert
+from cardmart.plans import analytics, checks, dimensions, learning, marts, reports, staging
+from cardmart.plans.build import HISTORY, Warehouse
 from cardmart.plans.model import Model
+from cardmart.sources import delimited, workbooks
 from cardmart.sources.tables import RawExports, TableStore
 
 
@@ -153,8 +161,6 @@ def top_products_allocated(spark, data_dir):
 
 # Analyses over the allocated fact ----------------------------------------------
 
-from cardmart.plans import analytics, checks  # noqa: E402
-
 
 def store_daily_accepted(spark, data_dir):
     return analytics.store_daily_accepted(model(spark, data_dir).fact_allocated)
@@ -312,12 +318,6 @@ def check_text_lengths(spark, data_dir):
 
 # Stateful runs: merges, history and warehouse builds -------------------------------
 
-import hashlib  # noqa: E402
-
-from cardmart.operators import history as history_ops  # noqa: E402
-from cardmart.operators.merge import merge_upsert  # noqa: E402
-from cardmart.plans import dimensions, staging  # noqa: E402
-from cardmart.plans.build import HISTORY, Warehouse  # noqa: E402
 
 #: Run times of the daily run that follows the nightly build, and of the two
 #: history runs (later than the load time, a day apart).
@@ -413,9 +413,6 @@ def merge_new_columns_stores(spark, data_dir, cutoff: dt.date | None = DEFAULT_C
 
 # Ingest: workbooks and delimited files -----------------------------------------------
 
-from cardmart import schemas  # noqa: E402
-from cardmart.sources import delimited, workbooks  # noqa: E402
-
 
 def _ingest_workbooks(spark, data_dir, kind: str, schema):
     store = table_store(spark, "ingest", data_dir)
@@ -456,9 +453,6 @@ def export_delimited(spark, data_dir, files: int = 8):
 
 # Graphs and learned models -------------------------------------------------------------
 
-from cardmart.functions import unknown_pseudonym  # noqa: E402
-from cardmart.operators.graph import connected_components  # noqa: E402
-from cardmart.plans import learning  # noqa: E402
 
 #: The refusal model trains on a wider window than the marts.
 REFUSAL_CUTOFF = dt.date(2022, 9, 1)
