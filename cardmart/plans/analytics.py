@@ -183,13 +183,54 @@ def baskets(fact: DataFrame) -> DataFrame:
 
 def product_pairs(fact: DataFrame) -> DataFrame:
     """Unordered pairs of product names bought together, with the number of
-    accepted transactions holding both.  Pairs are formed within a basket,
-    so the work is the sum of squared basket sizes."""
+    accepted transactions holding both.
+
+    Transactions with the same set of products yield the same pairs, so the
+    pairs are formed once per distinct set and weighted by how many
+    transactions hold it.  A set is recognised by an order-free signature
+    (two XOR-combined 64-bit hashes of its names and its size), built by
+    aggregation rather than by collecting names.  The signature is checked
+    exactly: if the names seen under one signature outnumber its size, two
+    different sets collided, and those transactions form their pairs one by
+    one."""
     b = baskets(fact)
-    a = b.select(TXN, F.col("product_name").alias("name_a"))
-    c = b.select(TXN, F.col("product_name").alias("name_b"))
-    return (a.join(c, TXN).where(F.col("name_a") < F.col("name_b"))
-            .groupBy("name_a", "name_b").agg(F.count("*").alias("transactions")))
+    sigs = b.groupBy(TXN).agg(
+        F.bit_xor(F.xxhash64("product_name")).alias("_s1"),
+        F.bit_xor(F.xxhash64(F.lit("set"), "product_name")).alias("_s2"),
+        F.count("*").alias("_k"))
+    return pairs_by_set(b, sigs)
+
+
+def pairs_by_set(b: DataFrame, sigs: DataFrame) -> DataFrame:
+    """Pair counts of baskets ``b`` (distinct transaction_id, product_name)
+    given each transaction's set signature ``sigs`` (transaction_id, _s1,
+    _s2, _k = set size); exact whatever the signatures are."""
+    sig_cols = ["_s1", "_s2", "_k"]
+    tagged = b.join(sigs, TXN)
+    # per signature and name: how many of its transactions hold the name
+    members = tagged.groupBy(*sig_cols, "product_name").agg(F.count("*").alias("_w"))
+    # a signature is clean when its names number its size: then every one of
+    # its transactions holds all of them, and each name's count is the weight
+    checked = (members.groupBy(*sig_cols)
+               .agg(F.count("*").alias("_names"), F.max("_w").alias("_w"))
+               .withColumn("_clean", F.col("_names") == F.col("_k")))
+
+    clean = members.drop("_w").join(checked.where("_clean").select(*sig_cols, "_w"), sig_cols)
+    per_set = (clean.select(*sig_cols, "_w", F.col("product_name").alias("name_a"))
+               .join(clean.select(*sig_cols, F.col("product_name").alias("name_b")), sig_cols)
+               .where(F.col("name_a") < F.col("name_b"))
+               .select("name_a", "name_b", "_w"))
+
+    collided = (tagged
+                .join(checked.where(~F.col("_clean")).select(*sig_cols), sig_cols)
+                .select(TXN, "product_name"))
+    per_txn = (collided.select(TXN, F.col("product_name").alias("name_a"))
+               .join(collided.select(TXN, F.col("product_name").alias("name_b")), TXN)
+               .where(F.col("name_a") < F.col("name_b"))
+               .select("name_a", "name_b", F.lit(1).cast("long").alias("_w")))
+
+    return (per_set.unionByName(per_txn)
+            .groupBy("name_a", "name_b").agg(F.sum("_w").alias("transactions")))
 
 
 def hourly_weekday_volume(dim_transactions: DataFrame) -> DataFrame:

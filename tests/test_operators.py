@@ -11,7 +11,7 @@ from cardmart.operators.graph import connected_components
 from cardmart.operators.sampling import stratified_sample
 from cardmart.operators.skew import fanout_join
 from cardmart.operators.topn import first_n_per_group
-from cardmart.plans.analytics import product_pairs
+from cardmart.plans.analytics import pairs_by_set, product_pairs
 
 
 def test_stratified_sample_sizes_and_seed(spark):
@@ -98,3 +98,34 @@ def test_competition_rank_matches_counting(spark):
     for i, (g, v) in enumerate(rows):
         same = [w for h, w in rows if h == g]
         assert got[i] == (1 + sum(w > v for w in same), len(same))
+
+
+def _pairs(baskets):
+    expected = Counter()
+    for items in baskets.values():
+        for a, b in itertools.combinations(sorted(set(items)), 2):
+            expected[(a, b)] += 1
+    return dict(expected)
+
+
+def test_product_pairs_with_repeated_sets(spark):
+    baskets = {t: ["A", "B", "C", "D"] for t in range(1, 41)}
+    baskets.update({t: ["B", "A"] for t in range(41, 50)})
+    baskets.update({50: ["D"], 51: ["E", "A", "E"], 52: ["C", "D", "B", "A"]})
+    rows = [(t, p, "accepted") for t, ps in baskets.items() for p in ps] + [(60, None, "accepted"),
+                                                                          (60, "A", "accepted")]
+    df = spark.createDataFrame(rows, "transaction_id long, product_name string, "
+                                     "transaction_last_status string")
+    got = {(r.name_a, r.name_b): r.transactions for r in product_pairs(df).collect()}
+    assert got == _pairs(baskets)
+
+
+def test_pairs_by_set_survive_colliding_signatures(spark):
+    baskets = {1: ["A", "B"], 2: ["C", "D"], 3: ["A", "B"], 4: ["A", "C", "E"], 5: ["B", "D", "E"]}
+    b = spark.createDataFrame([(t, p) for t, ps in baskets.items() for p in ps],
+                              "transaction_id long, product_name string")
+    # every set of one size gets the same signature, so different sets collide
+    sigs = b.groupBy("transaction_id").count().selectExpr(
+        "transaction_id", "0L as _s1", "0L as _s2", "count as _k")
+    got = {(r.name_a, r.name_b): r.transactions for r in pairs_by_set(b, sigs).collect()}
+    assert got == _pairs(baskets)
