@@ -276,15 +276,21 @@ def referential_orphans(spark, data_dir):
     return checks.referential_orphans(m.stage_stores, m.stage_devices, m.stage_transactions)
 
 
+def _checked_layers(m: Model, declarations) -> dict[str, DataFrame]:
+    """The layers named in ``declarations``; the fact, which the marts read
+    too, is materialised once and read by all."""
+    return {t: m.shared(t) if t == "fact_as_written" else m.layer(t) for t, _ in declarations}
+
+
 def check_not_null_declared(spark, data_dir):
     m = model(spark, data_dir)
-    tables = {t: m.layer(t) for t, _ in checks.NOT_NULL_DECLARED}
+    tables = _checked_layers(m, checks.NOT_NULL_DECLARED)
     return checks.check_not_null(tables)
 
 
 def check_unique_declared(spark, data_dir):
     m = model(spark, data_dir)
-    tables = {t: m.layer(t) for t, _ in checks.UNIQUE_DECLARED}
+    tables = _checked_layers(m, checks.UNIQUE_DECLARED)
     return checks.check_unique(tables)
 
 
