@@ -92,7 +92,8 @@ def test_competition_rank_matches_counting(spark):
     from cardmart.operators.rank import competition_rank
     import random
     rng = random.Random(5)
-    rows = [(g, rng.randint(0, 50 if g == "big" else 5)) for g in ["big"] * 2000 + ["small"] * 7]
+    rows = [(g, rng.randint(0, 50 if g == "big" else 5))
+            for g in ["big"] * 2000 + ["small"] * 7 + [None] * 5]
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id long, g string, v long")
     got = {r.id: (r.rank, r.group_rows) for r in competition_rank(df, "g", "v", buckets=16).collect()}
     for i, (g, v) in enumerate(rows):
