@@ -4,7 +4,7 @@ Adaptive execution splits a join partition when its *input* is large, but a
 many-to-many join can be small on input and still explode on one key: a busy
 store's thousands of transactions times its hundreds of products land in a
 single task.  ``fanout_join`` measures each key's output rows (left rows x
-right rows), salts only the keys whose output exceeds a fair share of the
+right rows), salts the keys whose output exceeds a task's fair share of the
 total, and spreads each such key over several tasks: left rows pick a salt
 from a hash of their own columns, right rows are copied once per salt.  The
 result is the same as the plain join.
@@ -12,30 +12,22 @@ result is the same as the plain join.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "_fanout_salt"
-
+_SALT, _PARTS = "_fanout_salt", "_fanout_parts"
 
-def hot_keys(left: DataFrame, right: DataFrame, key: str, tasks: int,
-             min_rows: int = 200_000) -> dict:
-    """Keys whose join output exceeds ``total / tasks`` rows (and ``min_rows``),
-    mapped to the number of tasks to spread them over.
 
-    The result is bounded by construction: at most ``tasks`` keys can each
-    hold more than ``total / tasks`` of the output.
-    """
+def hot_keys(left: DataFrame, right: DataFrame, key: str, tasks: int) -> DataFrame:
+    """(key, parts) of the keys whose join output exceeds ``total / tasks``
+    rows, with the number of tasks to spread each over.  There are fewer than
+    ``tasks`` such keys, since each holds more than that share of the output."""
     lc = left.groupBy(key).agg(F.count("*").alias("_l"))
     rc = right.groupBy(key).agg(F.count("*").alias("_r"))
     fan = lc.join(rc, key).select(key, (F.col("_l") * F.col("_r")).alias("_out"))
-    total = fan.agg(F.sum("_out")).first()[0] or 0
-    share = max(total / max(tasks, 1), min_rows)
-    rows = (fan.where(F.col("_out") > share).orderBy(F.desc("_out")).limit(tasks)
-            .collect())
-    return {r[key]: min(tasks, math.ceil(r["_out"] / share)) for r in rows}
+    shares = fan.crossJoin(F.broadcast(fan.agg(F.sum("_out").alias("_total"))))
+    return (shares.withColumn(_PARTS, F.ceil(F.col("_out") * tasks / F.col("_total")))
+            .where(F.col(_PARTS) > 1).select(key, _PARTS))
 
 
 def fanout_join(left: DataFrame, right: DataFrame, key: str, salt_cols: list[str],
@@ -48,14 +40,10 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str, salt_cols: list[str
     spark = left.sparkSession
     tasks = tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                          spark.sparkContext.defaultParallelism)
-    hot = hot_keys(left, right, key, tasks)
-    if not hot:
-        return left.join(right, key)
-    items = list(hot.items())
-    salts = F.create_map(*[F.lit(x) for kv in items for x in kv])
-    n = F.coalesce(F.element_at(salts, F.col(key)), F.lit(1))
-    salted_left = left.withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), n.cast("long")))
-    copied_right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"),
-                                                                n.cast("long") - 1)))
-    return salted_left.join(copied_right, [key, _SALT]).drop(_SALT)
+    hot = F.broadcast(hot_keys(left, right, key, tasks))
+    parts = F.coalesce(_PARTS, F.lit(1).cast("long"))
+    salted = left.join(hot, key, "left").withColumn(
+        _SALT, F.pmod(F.xxhash64(*salt_cols), parts)).drop(_PARTS)
+    copied = right.join(hot, key, "left").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop(_PARTS)
+    return salted.join(copied, [key, _SALT]).drop(_SALT)
