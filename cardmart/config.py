@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -61,12 +60,19 @@ def build_session(master: str | None = None, app_name: str = "cardmart",
 def work_root(spark: SparkSession) -> str:
     """Shared folder for persisted tables, stream state and checkpoints.
 
-    It is the cluster's checkpoint folder (``spark.checkpoint.dir``), so every
-    executor reaches it and it outlives lost executors.  Only a local-mode
-    session without one gets a fresh folder of its own.
+    It lies in the cluster's checkpoint folder (``spark.checkpoint.dir``), so every
+    executor reaches it and it outlives lost executors and the session: the
+    next session finds what this one saved.  (Spark's own checkpoints go to a
+    folder that is new for each session.)  Only a local-mode session without
+    the setting gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(shared)
+        return shared.rstrip("/") + "/cardmart-work"
+    root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -75,8 +81,6 @@ def work_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="cardmart-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -85,7 +89,3 @@ def run_stamp(run_ts: dt.datetime) -> str:
     if run_ts.tzinfo is not None:
         run_ts = run_ts.astimezone(dt.timezone.utc)
     return run_ts.strftime("%Y%m%dT%H%M%S%f")
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}

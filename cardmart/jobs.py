@@ -244,7 +244,8 @@ def approx_distinct_cards_per_store(spark, data_dir):
 
 
 def approx_amount_quantiles(spark, data_dir):
-    return analytics.approx_amount_quantiles(model(spark, data_dir).fact_allocated_with_source)
+    m = model(spark, data_dir)
+    return analytics.approx_amount_quantiles(m.fact_allocated, m.dim_transactions)
 
 
 def stratified_sample_transactions(spark, data_dir, seed: int | None = None):
@@ -332,11 +333,13 @@ HISTORY_RUNS = (DEFAULT_RUN_TS + dt.timedelta(hours=1), NEXT_RUN_TS + dt.timedel
 
 
 def table_store(spark: SparkSession, job: str, data_dir: str, *params) -> "TableStore":
-    """The job's own versioned tables, under the session's shared work folder,
-    kept apart per input folder and parameters."""
+    """The job's own versioned tables, under the shared work folder, kept apart
+    per input folder, state of its files and parameters: an unchanged input
+    resumes what an earlier run finished, a changed one is computed anew."""
     from cardmart.config import work_root
     from cardmart.sources.tables import TableStore
-    tag = hashlib.sha1(repr((data_dir.rstrip("/"),) + params).encode()).hexdigest()[:12]
+    state = RawExports(spark, data_dir).file_state()
+    tag = hashlib.sha1(repr((data_dir.rstrip("/"), state) + params).encode()).hexdigest()[:12]
     return TableStore(spark, f"{work_root(spark)}/cardmart/{job}/{tag}")
 
 
@@ -448,7 +451,7 @@ def load_delimited_exports(spark, data_dir):
     return store.write(valid, "raw_transaction_from_exports", "current")
 
 
-def export_delimited(spark, data_dir, files: int = 8):
+def export_delimited(spark, data_dir, files: int | None = None):
     """Write the raw transaction table as delimited files (header in each)
     under the work folder and return the data line of every row."""
     transactions = raw(spark, data_dir).transactions

@@ -330,14 +330,16 @@ def approx_distinct_cards_per_store(fact: DataFrame, lg_config_k: int = 14,
             .select("store_id", F.hll_sketch_estimate("sketch").cast("long").alias("cards")))
 
 
-def approx_amount_quantiles(fact_with_source: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_amount_quantiles(fact: DataFrame, transactions: DataFrame,
+                            accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of accepted ticket size per country.
 
-    A ticket is each distinct amount a transaction holds, counted once per
-    country; ``percentile_approx`` keeps the rank error within 1/accuracy.
+    A ticket is each distinct amount that the transaction dimension holds for an
+    accepted transaction, counted once per country; ``percentile_approx`` keeps the rank error within 1/accuracy.
     """
-    tickets = (fact_with_source.where(is_accepted())
-               .select("store_country", TXN, "source_amount").distinct())
+    amounts = transactions.select(F.col("id").alias(TXN), F.col("amount").alias("source_amount")).distinct()
+    tickets = (fact.where(is_accepted()).select("store_country", TXN).distinct()
+               .join(amounts, TXN))
     q = F.percentile_approx("source_amount", [0.5, 0.9, 0.99], accuracy)
     return (tickets.groupBy("store_country").agg(q.alias("q"))
             .select("store_country",

@@ -12,30 +12,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardmart import schemas
 
+#: Raw tables that a folder of exports may hold.
+RAW_TABLES = ("pay_stores", "pay_devices", "pay_transactions", "txn_reexport", "txn_export_lines",
+              "raw_workbooks")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A Parquet file is split by row group, so a large export written as one
-    row group is read by a single task and every row-level expression after
-    it (label cleaning, hashing) runs there.  Such a scan is redistributed
-    round-robin; a scan with enough splits is left alone.  Filters are not
-    pushed below the redistribution, so apply it after the scan's filters.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @dataclass
 class RawExports:
     """The three raw exports (plus the later re-export) held in one folder."""
@@ -47,6 +37,19 @@ class RawExports:
         df = read_table(self.spark, self.folder, name)
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def file_state(self) -> list[tuple]:
+        """Number, total size and a hash of path, size and modification time of
+        each raw table's files; it changes whenever a file does."""
+        fs, states = _Fs(self.spark, self.folder), []
+        for name in RAW_TABLES:
+            if fs.exists(f"{self.folder.rstrip('/')}/{name}.parquet"):
+                file = read_table(self.spark, self.folder, name).select(
+                    "_metadata.file_path", "_metadata.file_size",
+                    "_metadata.file_modification_time").distinct()
+                mark = F.xxhash64("file_path", "file_size", "file_modification_time")
+                states.append((name, *file.agg(F.count("*"), F.sum("file_size"), F.bit_xor(mark)).first()))
+        return states
+
     @property
     def stores(self) -> DataFrame:
         return self._read("pay_stores", schemas.RAW_STORE)

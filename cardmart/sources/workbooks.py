@@ -142,7 +142,7 @@ def _fail(path: Column, row: Column, name: str, value: Column) -> Column:
 def _typed(field: T.StructField, v: Column, k: Column, path: Column, row: Column) -> Column:
     missing = k.isNull()
     integer_text = v.rlike(r"^\s*[+-]?[0-9]+\s*$")
-    number = v.try_cast(T.DecimalType(38, 6))
+    number = v.try_cast(T.DecimalType(38, 12))
     whole = number.isNotNull() & (number == F.floor(number))
     dtype = field.dataType
     if isinstance(dtype, T.StringType):
@@ -161,7 +161,7 @@ def _typed(field: T.StructField, v: Column, k: Column, path: Column, row: Column
                 .otherwise(_fail(path, row, field.name, v)))
     if isinstance(dtype, T.TimestampNTZType):
         serial = F.when(k == "n", number).otherwise(
-            F.when(integer_text, F.trim(v).try_cast(T.DecimalType(38, 6))))
+            F.when(integer_text, F.trim(v).try_cast(T.DecimalType(38, 12))))
         seconds = F.round(serial * 86400, 0).cast("long")
         day = F.date_add(F.lit("1899-12-30").cast("date"), F.floor(seconds / 86400).cast("int"))
         rest = F.pmod(seconds, F.lit(86400))
@@ -174,6 +174,10 @@ def _typed(field: T.StructField, v: Column, k: Column, path: Column, row: Column
     raise TypeError(f"unsupported column type {dtype}")
 
 
+#: Workbooks that one task parses on average.
+FILES_PER_TASK = 2
+
+
 def load_workbooks(files: DataFrame, schema: T.StructType, name_prefix: str) -> DataFrame:
     """Rows of the first sheet of every file whose name starts with
     ``name_prefix``, typed by column position, with ``source_path``.
@@ -186,6 +190,8 @@ def load_workbooks(files: DataFrame, schema: T.StructType, name_prefix: str) ->
     width = len(schema.fields)
     chosen = (files.where(F.regexp_extract("path", r"[^/]*$", 0).startswith(name_prefix))
               .select("path", "content"))
+    # A table of many small files may arrive in one split; parsing is the costly part.
+    chosen = chosen.repartition(max(1, -(-chosen.select("path").count() // FILES_PER_TASK)))
     cells = chosen.mapInPandas(_cells_of_files(width), _cell_schema(width))
     path, row = F.col("source_path"), F.col("row_no")
     return cells.select(
