@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardmart.config import work_root
@@ -53,3 +54,39 @@ def map_texts(df: DataFrame, added: T.StructType,
 def _arrow(kind: T.DataType) -> pa.DataType:
     return {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(),
             "array<bigint>": pa.list_(pa.int64())}[kind.simpleString()]
+
+
+#: Bits of a membership filter; it never takes more than 8 MB.
+_FILTER_BITS = 1 << 26
+
+
+def marked(df: DataFrame, wanted: DataFrame, keys: list[str], mark: str) -> DataFrame:
+    """``df`` with a column ``mark``: false for rows whose keys are surely not
+    in ``wanted``, true for all others (those that are, and a few more).
+
+    Whole texts are costly to shuffle, and often only few of them take part in
+    a join.  The keys of ``wanted`` set bits of a bitmap of fixed size, which every task
+    can hold, so that rows without a partner needn't move.
+    """
+    def slot() -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(_FILTER_BITS)) + 1
+
+    bits = wanted.groupBy(F.bitmap_bucket_number(slot()).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot())).alias("_bits"))
+    place = F.bitmap_bit_position(slot())
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    bit = F.pmod(F.floor(byte / F.pow(F.lit(2), place % 8)), F.lit(2)) == 1
+    return (df.withColumn("_bucket", F.bitmap_bucket_number(slot())).join(F.broadcast(bits), "_bucket", "left")
+            .withColumn(mark, F.coalesce(bit, F.lit(False))).drop("_bucket", "_bits"))
+
+
+def matching(df: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose keys are in ``wanted``; only these are shuffled."""
+    return marked(df, wanted, keys, "_there").where("_there").drop("_there").join(wanted, keys, "left_semi")
+
+
+def without(df: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose key is not in ``unwanted``, rows with a null key included."""
+    told = marked(df, unwanted, [key], "_there")
+    return (told.where("NOT _there").select(df.columns)
+            .union(told.where("_there").join(unwanted.select(key), key, "left_anti").select(df.columns)))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.common import stored
+from cardmart.llm.common import matching, stored, without
 from cardmart.llm.darts import mix, signatures
 from cardmart.llm.pieces import REMEMBERED
 from cardmart.operators.graph import linked_groups
@@ -109,7 +109,7 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
 def checked_pairs(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(low, high, similarity) of the pairs whose texts are at least that similar."""
     members = pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(members, "doc_id", "left_semi")
+    sets = stored(matching(docs.select("doc_id", "text"), stored(members, "members"), ["doc_id"])
                   .mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"), "shingles")
     low, high = sets.toDF("low", "_a"), sets.toDF("high", "_b")
     common = F.size(F.array_intersect("_a", "_b"))
@@ -148,5 +148,5 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
-    dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
+    dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
+    return without(docs, stored(dropped, "near-copies"), "doc_id")
