@@ -17,10 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.common import new_folder, stored
+from cardmart.llm.common import matching, new_folder, stored, without
 from cardmart.streaming.common import ROCKSDB
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State in RocksDB, without disk space set aside in advance for every partition.
+_STATE = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+          "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 def sha256(text: Column) -> Column:
@@ -31,8 +33,9 @@ def update_index(prints: str, schema, index: str, checkpoint: str, spark) -> Dat
     """Take in the digests that arrived in the folder ``prints`` since the last call
     with this ``checkpoint`` and return the whole index so far:
     (digest, keep_id, locator, group_size)."""
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE}
+    for key, value in _STATE.items():
+        spark.conf.set(key, value)
     try:
         seen = (spark.readStream.schema(schema).parquet(prints).groupBy("digest")
                 .agg(F.max(F.struct("doc_id", "locator")).alias("kept"), F.count("*").alias("group_size")))
@@ -41,10 +44,11 @@ def update_index(prints: str, schema, index: str, checkpoint: str, spark) -> Dat
          .foreachBatch(lambda batch, n: batch.write.mode("overwrite").parquet(f"{index}/batch={n}"))
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     batches = spark.read.schema(seen.schema.add("batch", "long")).parquet(index)
     latest = batches.groupBy("digest").agg(F.max(F.struct("batch", "group_size", "kept")).alias("_last"))
     return latest.select("digest", "_last.kept.doc_id", "_last.kept.locator", "_last.group_size").toDF(
@@ -64,7 +68,7 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
     index = stored(update_index(prints, rows.schema, new_folder(spark, "index"),
                                 new_folder(spark, "state"), spark), "seen").drop("locator")
 
-    hits = texts.join(index.where("group_size > 1").select("digest"), "digest", "left_semi")
+    hits = matching(texts, index.where("group_size > 1").select("digest"), ["digest"])
     classes = stored(hits.groupBy("digest", "text").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "hits")
     shared = classes.groupBy("digest").agg(F.count("*").alias("_texts")).where("_texts > 1").select("digest")
@@ -81,5 +85,5 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of equal texts."""
-    dropped = exact_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]), "left_anti")
+    dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id")
+    return without(docs, stored(dropped, "copies"), "doc_id")
