@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.llm.common import stored
+from cardmart.llm.common import marked, stored
 
 #: Least words of a repeated passage whose later copies are deleted.
 MIN_WORDS = 50
@@ -99,15 +99,22 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """(doc_id, text, lines, lines_removed) of every row: the text without later copies
     of passages that occurred before.  Null texts stay null and have no lines."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("_content"))
-    copies = later_copies(keyed.where("doc_id IS NOT NULL AND text IS NOT NULL"), min_words)
-    joined = keyed.withColumn("_lines", F.split("text", "\n")).drop("text").join(copies, _DOC, "left")
+    copies = stored(later_copies(keyed.where("doc_id IS NOT NULL AND text IS NOT NULL"), min_words), "copies")
+    told = marked(keyed, copies, _DOC, "_touched")
+    lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
+    untouched = told.where("NOT _touched").select(
+        "doc_id", "text", F.when(F.col("text").isNull(), 0).otherwise(lines).cast("long").alias("lines"),
+        F.lit(0).cast("long").alias("lines_removed"))
+
+    joined = (told.where("_touched").withColumn("_lines", F.split("text", "\n")).drop("text")
+              .join(copies, _DOC, "left"))
     # What stays lies between the end of one stretch and the start of the next.
+    none = F.expr("cast(array() as array<struct<first: int, last: int>>)")
+    runs = F.coalesce("runs", none)
     nowhere = F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("last"))
     behind = F.struct(F.size("_lines").alias("first"), F.lit(0).alias("last"))
-    gaps = F.zip_with(F.concat(F.array(nowhere), "runs"), F.concat("runs", F.array(behind)),
+    gaps = F.zip_with(F.concat(F.array(nowhere), runs), F.concat(runs, F.array(behind)),
                       lambda a, b: F.slice("_lines", a["last"] + 2, b["first"] - a["last"] - 1))
-    removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    return joined.select(
-        "doc_id", F.array_join(F.when(F.col("runs").isNull(), F.col("_lines")).otherwise(F.flatten(gaps)), "\n").alias("text"),
-        F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")).cast("long").alias("lines"),
-        F.coalesce(removed, F.lit(0)).cast("long").alias("lines_removed"))
+    removed = F.aggregate(runs, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+    return untouched.union(joined.select(
+        "doc_id", F.array_join(F.flatten(gaps), "\n"), F.size("_lines").cast("long"), removed.cast("long")))
