@@ -21,7 +21,8 @@ from cardmart.functions import unknown_pseudonym
 from cardmart.operators import history as history_ops
 from cardmart.operators.graph import connected_components
 from cardmart.operators.merge import merge_upsert
-from cardmart.plans import analytics, checks, dimensions, learning, marts, reports, staging
+from cardmart.plans import (analytics, bridges, checks, dimensions, learning, marts, reconcile, reports,
+                            staging)
 from cardmart.plans.build import HISTORY, Warehouse
 from cardmart.plans.model import Model
 from cardmart.sources import delimited, workbooks
@@ -323,6 +324,23 @@ def check_text_lengths(spark, data_dir):
     return checks.check_text_lengths(_raw_tables(spark, data_dir))
 
 
+def lost_transactions(spark, data_dir):
+    """Every exported transaction that never reaches the allocated fact, and why."""
+    m = model(spark, data_dir)
+    return reconcile.lost_transactions(m.raw_transactions, m.stage_transactions, m.stage_devices,
+                                       m.stage_stores, m.fact_allocated, m.cutoff)
+
+
+def restated_store_revenue(spark, data_dir):
+    """Accepted money per store and month that the later export corrected."""
+    m = model(spark, data_dir)
+    before, after = _history_sources(spark, data_dir, m.cutoff, m.run_ts)
+    later = bridges.bridge_device_transactions(staging.stage_transactions(raw(spark, data_dir).reexport),
+                                               m.cutoff)
+    return reconcile.restated_store_revenue(before, after, m.bridge_device_transactions.union(later),
+                                            m.bridge_store_devices)
+
+
 # Stateful runs: merges, history and warehouse builds -------------------------------
 
 

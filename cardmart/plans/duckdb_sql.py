@@ -620,3 +620,54 @@ INCREMENTAL_DAILY_BUILD_SQL = _from_model(f"""
 SELECT * FROM dim_transactions WHERE id IS NULL OR id NOT IN (SELECT id FROM batch WHERE id IS NOT NULL)
 UNION ALL SELECT * FROM batch
 """)
+
+LOST_TRANSACTIONS_SQL = _from_model(f"""
+, recent AS (SELECT id, device_id FROM stg_transactions WHERE CAST(happened_at AS DATE) >= {CUTOFF})
+, placed AS (SELECT r.id, d.store_id FROM recent r JOIN stg_devices d ON d.id = r.device_id)
+SELECT id,
+       CASE WHEN id NOT IN (SELECT id FROM stg_transactions) THEN 'incomplete'
+            WHEN id NOT IN (SELECT id FROM recent) THEN 'before_cutoff'
+            WHEN id NOT IN (SELECT id FROM placed) THEN 'unknown_device'
+            WHEN id NOT IN (SELECT p.id FROM placed p JOIN stg_stores s ON s.id = p.store_id)
+            THEN 'unknown_store'
+            WHEN id NOT IN (SELECT p.id FROM placed p JOIN stg_stores s ON s.id = p.store_id
+                            WHERE CAST(s.created_at AS DATE) >= {CUTOFF})
+            THEN 'store_before_cutoff' END AS reason,
+       COALESCE(BOOL_OR(status = 'accepted'), FALSE) AS accepted
+FROM pay_transactions
+WHERE id IS NOT NULL AND id NOT IN (SELECT transaction_id FROM fact_allocated)
+GROUP BY id
+""")
+
+
+def _reported(dimension: str) -> str:
+    """Accepted transactions and money per store and month in a transaction dimension."""
+    return f"""
+SELECT store_id, month, COUNT(DISTINCT id) AS transactions,
+       COALESCE(SUM(amount) FILTER (WHERE amount <> -9999), 0) AS amount
+FROM (SELECT DISTINCT o.store_id, CAST(date_trunc('month', t.happened_at) AS DATE) AS month, t.id, t.amount
+      FROM {dimension} t JOIN owners o ON o.id = t.id WHERE t.status = 'accepted')
+GROUP BY store_id, month"""
+
+
+RESTATED_STORE_REVENUE_SQL = _from_model(f"""
+, batch AS ({_REEXPORT_DIM})
+, later AS ({_stage_transactions("txn_reexport")})
+, merged AS (
+    SELECT * FROM dim_transactions WHERE id NOT IN (SELECT id FROM batch)
+    UNION ALL SELECT * FROM batch WHERE id IN (SELECT id FROM dim_transactions))
+, owners AS (
+    SELECT DISTINCT t.id, d.store_id
+    FROM (SELECT id, device_id, happened_at FROM stg_transactions
+          UNION ALL SELECT id, device_id, happened_at FROM later) t
+    JOIN bridge_store_devices d ON d.device_id = t.device_id
+    WHERE CAST(t.happened_at AS DATE) >= {CUTOFF})
+, old AS ({_reported("dim_transactions")})
+, new AS ({_reported("merged")})
+SELECT store_id, month,
+       COALESCE(old.transactions, 0) AS transactions_before, COALESCE(new.transactions, 0) AS transactions_after,
+       COALESCE(old.amount, 0) AS amount_before, COALESCE(new.amount, 0) AS amount_after
+FROM old FULL JOIN new USING (store_id, month)
+WHERE COALESCE(old.transactions, 0) <> COALESCE(new.transactions, 0)
+   OR COALESCE(old.amount, 0) <> COALESCE(new.amount, 0)
+""")
