@@ -14,7 +14,6 @@ values, so beyond some thousand texts it hardly changes.
 from __future__ import annotations
 
 import functools
-import math
 import re
 from collections import defaultdict
 
@@ -39,6 +38,12 @@ UNSEEN = 1e-7
 #: Words longer than this are scored in parts, so that products don't underflow.
 LONGEST_WORD = 40
 
+#: Words that are scored at once; a worker remembers at least twice as many.
+_AT_ONCE = 100_000
+
+#: Probabilities held while words of one length are scored, at most about.
+_VALUES = 2_000_000
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -140,48 +145,90 @@ def map_words(known: DataFrame) -> DataFrame:
 
 
 class Scorer:
-    """Log probabilities of words in every language; remembers recent words."""
+    """Log probabilities of words in every language; remembers recent words.
+
+    The pieces form a tree with one node per beginning of a piece.  Words of one length are
+    scored together: from every letter all of them walk down the tree at once.
+    """
 
     def __init__(self, probs: dict[str, dict[str, float]]):
         self.languages = list(probs)
-        unseen = (UNSEEN,) * len(probs)
-        self._pieces = {p: tuple(own.get(p, UNSEEN) for own in probs.values())
-                        for p in set().union(*probs.values())} if probs else {}
-        self._longest = max(map(len, self._pieces), default=1)
-        self._unseen = unseen
+        pieces = set().union(*probs.values())
+        nodes = {"": 0}
+        for piece in pieces:
+            for k in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:k], len(nodes))
+        edges = sorted((nodes[n[:-1]] << 21 | ord(n[-1]), i) for n, i in nodes.items() if n)
+        self._edges = np.array([e for e, _ in edges] + [1 << 62], np.int64)
+        self._next = np.array([i for _, i in edges] + [0], np.int64)
+        # A beginning that is no piece has no probability; a lone letter always has one.
+        self._probs = np.array([[own.get(n, UNSEEN) if n in pieces or len(n) == 1 else 0.0
+                                 for own in probs.values()] for n in nodes])
         self._rows = np.zeros((REMEMBERED, len(probs)))
         self._at: dict[str, int] = {}
 
-    def word(self, word: str) -> list[float]:
-        """Log of the summed probability of all segmentations, per language."""
-        text, pieces, unseen = SPACE + word, self._pieces, self._unseen
-        reach = [[1.0] * len(unseen)]
-        for end in range(1, len(text) + 1):
-            here = [0.0] * len(unseen)
-            for start in range(max(0, end - self._longest), end):
-                p = pieces.get(text[start:end]) or (unseen if end - start == 1 else None)
-                if p:
-                    here = [h + r * q for h, r, q in zip(here, reach[start], p)]
-            reach.append(here)
-        return [math.log(x) for x in reach[-1]]
-
-    def __call__(self, text: str | None) -> tuple[str, float]:
-        """The most probable language and its probability."""
-        found = words(text)
-        if not found or not self.languages:
-            return UNDETERMINED, 0.0
-        total, at = np.zeros(len(self.languages)), self._at
-        for k in range(0, len(found), REMEMBERED // 2):
-            part = found[k:k + REMEMBERED // 2]
-            if len(at) + len(part) > REMEMBERED:
-                at.clear()
-            for word in part:
-                if word not in at:
-                    self._rows[len(at)] = self.word(word)
-                    at[word] = len(at)
-            total += self._rows[np.fromiter(map(at.__getitem__, part), np.int64, len(part))].sum(axis=0)
-        best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+    def same_length(self, found: list[str]) -> np.ndarray:
+        """Log of the summed probability of all segmentations; a row per word, a column
+        per language."""
+        letters = np.array([SPACE + w for w in found]).view(np.uint32).reshape(len(found), -1).astype(np.int64)
+        size = letters.shape[1]
+        reach = np.zeros((size + 1, len(found), len(self.languages)))
+        reach[0] = 1.0
+        for start in range(size):
+            who, node = np.arange(len(found)), np.zeros(len(found), np.int64)
+            for end in range(start + 1, size + 1):
+                edge = node << 21 | letters[who, end - 1]
+                at = np.searchsorted(self._edges, edge)
+                known = self._edges[at] == edge
+                if end == start + 1:
+                    reach[end, who[~known]] += reach[start, who[~known]] * UNSEEN
+                who, node = who[known], self._next[at[known]]
+                if not who.size:
+                    break
+                reach[end, who] += reach[start, who] * self._probs[node]
+        return np.log(reach[size])
+
+    def _word_rows(self, found: list[str]) -> np.ndarray:
+        at, lengths = self._at, defaultdict(list)
+        new = set(found).difference(at)
+        if len(at) + len(new) > REMEMBERED:
+            at.clear()
+            new = set(found)
+        for word in new:
+            lengths[len(word)].append(word)
+        for length, equal in lengths.items():
+            step = 1 + _VALUES // (length * len(self.languages))
+            for k in range(0, len(equal), step):
+                part = equal[k:k + step]
+                self._rows[len(at):len(at) + len(part)] = self.same_length(part)
+                at.update(zip(part, range(len(at), len(at) + len(part)), strict=True))
+        return self._rows[np.fromiter(map(at.__getitem__, found), np.int64, len(found))]
+
+    def __call__(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        """The most probable language of each text, and its probability."""
+        total = np.zeros((len(texts), len(self.languages)))
+        judged = np.zeros(len(texts), bool)
+        waiting: list[str] = []
+        owners: list[int] = []
+        starts: list[int] = []
+        for k, text in enumerate(texts):
+            found = words(text) if self.languages else []
+            judged[k] = bool(found)
+            for at in range(0, len(found), _AT_ONCE):
+                owners.append(k)
+                starts.append(len(waiting))
+                waiting += found[at:at + _AT_ONCE]
+                if len(waiting) >= _AT_ONCE:
+                    np.add.at(total, owners, np.add.reduceat(self._word_rows(waiting), starts))
+                    waiting, owners, starts = [], [], []
+        if waiting:
+            np.add.at(total, owners, np.add.reduceat(self._word_rows(waiting), starts))
+        if not judged.any():
+            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
+        best = total.argmax(axis=1)
+        score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+        return ([self.languages[b] if j else UNDETERMINED for b, j in zip(best, judged, strict=True)],
+                np.where(judged, score, 0.0).tolist())
 
 
 @functools.lru_cache(maxsize=2)
@@ -198,12 +245,7 @@ def identify(docs: DataFrame, probs: dict[str, dict[str, float]], text: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(key)  # one value per language and piece
 
     def start():
-        score = _scorer(shared.value)
-
-        def compute(texts):
-            found = [score(t) for t in texts]
-            return [x[0] for x in found], [x[1] for x in found]
-        return compute
+        return _scorer(shared.value)
 
     return map_texts(docs, T.StructType().add("lang_pred", "string").add("score", "double"), start, text)
 
