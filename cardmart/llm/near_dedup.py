@@ -4,7 +4,8 @@
    space; a shorter text is one shingle).  Texts with equal sets form one class
    at once, so thousands of copies go on as a single row.
 2. Signatures are cut into bands.  Classes that agree in a band are candidates: each
-   is paired with the first and the last class of its band, not with all others.
+   is paired with the first and the last class of its band, not with all others.  Bands
+   with more than three classes are also cut finer and paired again.
 3. Candidate pairs are checked on their whole shingle sets.
 4. Classes linked by checked pairs make a group; its smallest doc_id stays.
 
@@ -94,13 +95,25 @@ def _shingle_sets(batches):
                                          ["doc_id", "shingles"])
 
 
+def _with_ends(held: DataFrame) -> DataFrame:
+    """Rows of every band that more than one class holds, with its first and last
+    class and the number of classes."""
+    ends = (held.groupBy("band").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last"),
+                                     F.count("*").alias("size")).where("first < last"))
+    return held.join(ends, "band")
+
+
 def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct (low, high) pairs of classes that agree in a band, linear in the
-    number of classes: every class of a band with its first and last one."""
-    banded = classes.select("class_id", F.explode("bands").alias("band"))
-    ends = (banded.groupBy("band").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last"))
-            .where("first < last"))
-    return (banded.join(ends, "band")
+    """Distinct (low, high) pairs of classes that agree in a band, linear in the number
+    of classes: every class of a band with its first and last one.  Up to three classes
+    are so all compared.  Fuller bands are cut finer, by each two that a class holds, and
+    paired in the same way, which brings together classes that aren't like the ends."""
+    shared = stored(_with_ends(classes.select("class_id", F.explode("bands").alias("band"))), "shared-bands")
+    held = shared.where("size > 3").groupBy("class_id").agg(F.sort_array(F.collect_list("band")).alias("held"))
+    two = F.expr("flatten(transform(held, (x, i) -> "
+                 "transform(slice(held, i + 2, size(held)), y -> xxhash64(x, y))))")
+    finer = _with_ends(held.select("class_id", F.explode(two).alias("band")))
+    return (shared.unionByName(finer)
             .select("class_id", F.explode(F.array("first", "last")).alias("other")).where("class_id <> other")
             .select(F.least("class_id", "other").alias("low"), F.greatest("class_id", "other").alias("high"))
             .distinct())

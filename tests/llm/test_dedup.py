@@ -65,3 +65,9 @@ def test_later_copies_of_long_passages_go(spark):
     assert got[1] == ("\n".join(docs[1]), 0) and got[2] == ("own\nend", 4) and got[3] == ("\n".join(docs[3]), 0)
     assert got[4] == (None, 0) and got[5] == ("", 0) and got[6] == (line[4], 4)
     assert repeated_lines.without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_classes_of_full_bands_meet_although_unlike_the_ends(spark):
+    held = {0: [2], 1: [1], 2: [1, 2], 3: [1, 2], 8: [2], 9: [1]}
+    pairs = near_dedup.candidate_pairs(spark.createDataFrame(list(held.items()), "class_id long, bands array<long>"))
+    assert (2, 3) in {tuple(r) for r in pairs.collect()}
