@@ -39,10 +39,10 @@ UNSEEN = 1e-7
 LONGEST_WORD = 40
 
 #: Words that are scored at once; a worker remembers at least twice as many.
-_AT_ONCE = 100_000
+_AT_ONCE = 50_000
 
 #: Probabilities held while words of one length are scored, at most about.
-_VALUES = 2_000_000
+_VALUES = 500_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -231,7 +231,7 @@ class Scorer:
                 np.where(judged, score, 0.0).tolist())
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _scorer(key: tuple) -> Scorer:
     return Scorer({lang: dict(own) for lang, own in key})
 

@@ -36,7 +36,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 
 #: Shingles that are handled at once.
-_AT_ONCE = 500_000
+_AT_ONCE = 100_000
 
 
 class _Words(dict):
