@@ -42,11 +42,7 @@ MERGE_RULES: dict[str, tuple[list[str] | None, bool]] = {
     "device_type_share": (["device_type"], False),
 }
 
-#: Layers built from the transaction export; an incremental batch of
-#: transactions merges into these.
-TRANSACTION_LAYERS = ["dim_products", "dim_transactions", "bridge_device_transactions",
-                      "bridge_product_transactions", "bridge_store_products"]
-
+#: Layers recomputed from the merged dimensions and bridges.
 DOWNSTREAM = ["fact_as_written", "fact_allocated", "store_performance", "device_performance",
               "store_performance_allocated", "device_type_share"]
 
@@ -86,10 +82,11 @@ class Warehouse:
         """Merge a batch of new transaction exports into the published model.
 
         ``batch`` is a model over the new transaction export (and the current
-        store and device exports) with the run's load time.  Transaction
-        layers are merged by key; facts and marts are recomputed from the
-        merged layers and merged by key, as their incremental rules say; the
-        history runs on the merged transaction dimension.
+        store and device exports) with the run's load time.  Dimensions and
+        bridges are merged by key or replaced, as ``MERGE_RULES`` says, so new
+        stores, customers and devices enter the model; facts and marts are
+        recomputed from the merged layers and merged by key; the history runs
+        on the merged transaction dimension.
         """
         run_ts = batch.run_ts
         merged = {}
@@ -99,17 +96,14 @@ class Warehouse:
             previous = self.current(name, before=run_ts)
             if previous is None:
                 raise FileNotFoundError(f"no published {name} to merge into")
-            if name in TRANSACTION_LAYERS:
-                keys, add_cols = MERGE_RULES[name]
-                new = merge_upsert(previous, batch.layer(name), keys, add_new_columns=add_cols)
-            elif name in DOWNSTREAM:
-                keys, add_cols = MERGE_RULES[name]
-                fresh = Model(batch.raw_stores, batch.raw_devices, batch.raw_transactions,
-                              batch.cutoff, run_ts, batch.salt).use(
-                    **{k: v for k, v in merged.items() if k in LAYERS})
-                new = merge_upsert(previous, fresh.layer(name), keys, add_new_columns=add_cols)
-            else:
-                new = previous
+            source = batch
+            if name in DOWNSTREAM:
+                source = Model(batch.raw_stores, batch.raw_devices, batch.raw_transactions,
+                               batch.cutoff, run_ts, batch.salt).use(**merged)
+            keys, add_cols = MERGE_RULES[name]
+            new = source.layer(name)
+            if keys is not None:
+                new = merge_upsert(previous, new, keys, add_new_columns=add_cols)
             merged[name] = self.publish(name, new, run_ts)
         if with_history:
             merged[HISTORY] = self.snapshot(merged["dim_transactions"], run_ts)

@@ -4,10 +4,15 @@ import datetime as dt
 import os
 import subprocess
 import sys
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from cardmart import jobs
+from cardmart import jobs, schemas
+from cardmart.plans.build import Warehouse
+from cardmart.plans.model import Model
+from cardmart.sources.tables import TableStore
+from micro import CUTOFF, DEVICES, RUN_TS, STORES, micro_model, ts
 
 _HISTORY_RUN = """
 import datetime as dt, sys
@@ -44,3 +49,21 @@ def test_changed_input_gives_a_new_result(spark, data_root, tmp_path):
     stores.withColumn("name", F.col("name")).write.mode("overwrite").parquet(f"{tmp_path}/pay_stores.parquet")
     assert store != jobs.table_store(spark, "probe", str(tmp_path)).root
     assert jobs.merge_new_columns_stores(spark, str(tmp_path), run_ts=run).count() > before
+
+
+def test_a_daily_run_takes_in_new_stores(spark, tmp_path):
+    warehouse = Warehouse(TableStore(spark, str(tmp_path)))
+    warehouse.full_build(micro_model(spark), with_history=False)
+    opened, sold = ts("2023-01-01 08:00:00"), ts("2023-01-01 12:00:00")  # made up for the test
+    store = (5, "New", "5 New St", "Porto", "PT", opened, "Cafe", 500)
+    sale = (90, 50, "tea", "T", "food", 7, "accepted", "00000090", 900, sold, sold)
+    batch = Model(spark.createDataFrame([*STORES, store], schemas.RAW_STORE),
+                  spark.createDataFrame([*DEVICES, (50, 1, 5)], schemas.RAW_DEVICE),
+                  spark.createDataFrame([sale[:5] + (Decimal(sale[5]),) + sale[6:]], schemas.RAW_TRANSACTION),
+                  cutoff=CUTOFF, run_ts=RUN_TS + dt.timedelta(days=1))
+    merged = warehouse.incremental(batch, with_history=False)
+    assert {r.id for r in merged["dim_stores"].collect()} == {1, 2, 5}
+    assert {r.id for r in merged["dim_customers"].collect()} == {100, 500}
+    totals = {r.store_id: r.total_accepted_transactions_amount
+              for r in merged["store_performance_allocated"].collect()}
+    assert totals[5] == 7 and 1 in totals
