@@ -270,7 +270,12 @@ def _raw_tables(spark, data_dir):
 
 
 def raw_row_quarantine(spark, data_dir):
-    return checks.raw_row_quarantine(_raw_tables(spark, data_dir))
+    """Keep the raw rows that staging drops, with their reason, in one quarantine
+    table per source, and return their counts."""
+    store = table_store(spark, "quarantine", data_dir)
+    return checks.raw_row_quarantine({
+        source: store.write(staging.quarantine(df, source), source, "dropped", skip_if_done=True)
+        for source, df in _raw_tables(spark, data_dir).items()})
 
 
 def referential_orphans(spark, data_dir):

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cardmart.config import MAX_TEXT_CHARS
 from cardmart.functions import product_key_text, seconds_between
 from cardmart.plans.dimensions import sold_products
-from cardmart.plans.staging import quarantine
 from cardmart.schemas import FACT_KEYS, RAW_SCHEMAS
 
 #: Not-null checks declared on the model, as (table, column).
@@ -102,10 +101,10 @@ def assert_passes(report: DataFrame, count_col: str | None = None) -> None:
         raise AssertionError(f"data quality check failed: {bad}")
 
 
-def raw_row_quarantine(raw: dict[str, DataFrame]) -> DataFrame:
-    """Raw rows that staging drops, counted by source and missing columns."""
-    return _union([quarantine(df, source).groupBy("source", "missing")
-                   .agg(F.count("*").alias("rows")) for source, df in raw.items()])
+def raw_row_quarantine(dropped: dict[str, DataFrame]) -> DataFrame:
+    """Quarantined raw rows, counted by source and missing columns."""
+    return _union([df.groupBy("source", "missing").agg(F.count("*").alias("rows"))
+                   for df in dropped.values()])
 
 
 def referential_orphans(stage_stores: DataFrame, stage_devices: DataFrame,

@@ -67,3 +67,11 @@ def test_a_daily_run_takes_in_new_stores(spark, tmp_path):
     totals = {r.store_id: r.total_accepted_transactions_amount
               for r in merged["store_performance_allocated"].collect()}
     assert totals[5] == 7 and 1 in totals
+
+
+def test_dropped_rows_are_kept_with_their_reason(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    counted = {(r.source, r.missing): r.rows for r in jobs.raw_row_quarantine(spark, folder).collect()}
+    store = jobs.table_store(spark, "quarantine", folder)
+    kept = store.read("transaction").where("created_at IS NULL AND id IS NOT NULL AND device_id IS NOT NULL")
+    assert kept.count() == counted["transaction", "created_at"] > 0
