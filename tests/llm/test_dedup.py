@@ -71,3 +71,22 @@ def test_classes_of_full_bands_meet_although_unlike_the_ends(spark):
     held = {0: [2], 1: [1], 2: [1, 2], 3: [1, 2], 8: [2], 9: [1]}
     pairs = near_dedup.candidate_pairs(spark.createDataFrame(list(held.items()), "class_id long, bands array<long>"))
     assert (2, 3) in {tuple(r) for r in pairs.collect()}
+
+
+def test_copies_unlike_each_other_meet_through_their_original(spark, monkeypatch):
+    draw, original = random.Random(5), [f"w{k}" for k in range(200)]
+    texts = []
+    for k in range(300):
+        words = original[:]
+        for place in draw.sample(range(200), 3) if k != 150 else []:
+            words[place] = f"edited{k}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([(k, t, "", 0) for k, t in enumerate(texts)], SCHEMA)
+    words = near_dedup._Words()
+    sets = [set(near_dedup.shingles(t, words).tolist()) for t in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert links[150] == 299
+    for block in (near_dedup.BLOCK, 20_000):  # all classes of a band in one block, and in several
+        monkeypatch.setattr(near_dedup, "BLOCK", block)
+        got = near_dedup.near_duplicates(docs).collect()
+        assert {r.keep_id for r in got} == {0} and {r.doc_id: r.links for r in got} == dict(enumerate(links))
