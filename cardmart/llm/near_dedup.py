@@ -220,10 +220,13 @@ def links_in_full_bands(held: DataFrame, sets: DataFrame, similarity: float = SI
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, links) of every row: the document of its
-    group that stays, the group's rows, and how many other classes its class is linked to.  Rows that share a doc_id are taken for one document."""
+    group that stays, the group's rows, and how many other classes its class is linked
+    to.  Rows that share a doc_id are taken for one document.  Rows without one count in
+    their group's size, but can't be named and stay."""
     docs = docs.select("doc_id", "text")
     signed = stored(docs.mapInArrow(_signed, "doc_id long, content binary, bands array<long>, size long"), "signatures")
-    classes = stored(signed.groupBy("content").agg(F.min(F.struct("doc_id", "bands", "size")).alias("_first"))
+    named_row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "bands", "size"))
+    classes = stored(signed.groupBy("content").agg(F.min(named_row).alias("_first"))
                      .select("content", F.col("_first.doc_id").alias("class_id"), "_first.bands", "_first.size"),
                      "classes")
     held = stored(_held_bands(classes.where("class_id IS NOT NULL")), "held-bands")

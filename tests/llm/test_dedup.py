@@ -90,3 +90,11 @@ def test_copies_unlike_each_other_meet_through_their_original(spark, monkeypatch
         monkeypatch.setattr(near_dedup, "BLOCK", block)
         got = near_dedup.near_duplicates(docs).collect()
         assert {r.keep_id for r in got} == {0} and {r.doc_id: r.links for r in got} == dict(enumerate(links))
+
+
+def test_a_copy_without_id_keeps_no_others(spark):
+    text = " ".join(f"w{k}" for k in range(100))
+    rows = [(None, text, "", 0), (4, text, "", 0), (5, text, "", 0), (6, f"{text} more", "", 0)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).where("doc_id IS NOT NULL").collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in got} == {
+        4: (4, 4, True), 5: (4, 4, False), 6: (4, 4, False)}
