@@ -18,11 +18,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def transaction_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw transaction rows from Parquet files arriving in a folder."""
-    return (spark.readStream.schema(RAW_TRANSACTION).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(folder)
-            .select(*RAW_TRANSACTION.fieldNames()))
+def transaction_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Raw transaction rows from Parquet files arriving in a folder.  With None,
+    a batch takes all files that are there."""
+    reader = spark.readStream.schema(RAW_TRANSACTION).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(*RAW_TRANSACTION.fieldNames())
 
 
 def drain(query: StreamingQuery) -> None:
@@ -31,3 +33,9 @@ def drain(query: StreamingQuery) -> None:
         query.processAllAvailable()
     finally:
         query.stop()
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that a query's latest batches dropped because they came behind the watermark."""
+    return sum(operator["numRowsDroppedByWatermark"]
+               for progress in query.recentProgress for operator in progress["stateOperators"])
