@@ -84,6 +84,13 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts."""
-    dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id")
-    return without(docs, stored(dropped, "copies"), "doc_id")
+    """``docs`` with one row of each group of equal texts.  Rows are told apart by doc_id
+    and text, so that a text stays although its doc_id is also that of a copy."""
+    named = docs.withColumn("_row", F.concat_ws(":", "doc_id", sha256(F.coalesce("text", F.lit("")))))
+    copies = stored(exact_copies(docs).where("group_size > 1")
+                    .select(F.concat_ws(":", "doc_id", "text_sha256").alias("_row"), "kept"), "copies")
+    repeated = stored(copies.where("kept").groupBy("_row").count().where("count > 1").select("_row"), "repeated")
+    single = without(named, copies.where("NOT kept").select("_row").union(repeated), "_row")
+    if not repeated.isEmpty():
+        single = single.unionByName(matching(named, repeated, ["_row"]).dropDuplicates(["_row"]))
+    return single.drop("_row")

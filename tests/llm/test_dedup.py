@@ -36,6 +36,13 @@ def test_exact_copies(spark):
     assert exact_dedup.exact_copies(docs.limit(0)).count() == 0
 
 
+def test_each_text_stays_once_whatever_its_ids(spark):
+    rows = [(1, "a"), (2, "a"), (1, "b"), (3, "c"), (3, "c"), (None, "a"), (None, "d"), (None, "d"), (4, None), (5, "")]
+    docs = spark.createDataFrame([(k, t, "", 0) for k, t in rows], SCHEMA)
+    got = [(r.doc_id, r.text) for r in exact_dedup.without_copies(docs).collect()]
+    assert sorted(got, key=str) == sorted([(2, "a"), (1, "b"), (3, "c"), (None, "d"), (5, "")], key=str)
+
+
 def test_near_duplicates(spark):
     texts = _texts()
     docs = spark.createDataFrame([(k, t, "", 0) for k, t in enumerate(texts)], SCHEMA)
