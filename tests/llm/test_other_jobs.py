@@ -10,7 +10,7 @@ from cardmart.llm import fixity, mixing, neighbours, personal_data
 # Invented addresses and numbers, and published test numbers of cards and accounts.
 PRIVATE = ["a@b-c.d_e@f.g a@b.c@d.e", "4111 1111 1111 1111, 4111-1111-1111-1112", "日本 x.y@z.de ☎ +49 (30) 1234-567",
            "1.2.3.4.5.6.7.8 256.1.1.1", "IBAN DE89 3704 0044 0532 0130 00", "ssn 123-45-6789 or 123-45-6789",
-           "a@" * 3000, "a@b" + ".c" * 9000, "9" * 40000, None, ""]
+           "a@" * 3000, "a@b" + ".c" * 9000, "9" * 40000, None, "", "4 1 1 1 1 1 1 1 1 1 1 1-1-1-1-1"]
 
 
 def test_personal_data(spark):
@@ -22,6 +22,7 @@ def test_personal_data(spark):
         assert [s for s in got[k].spans.split(",") if s.startswith("email")] == want
     assert got[1].spans == "card:0:19" and got[2].spans.endswith("phone:14:31") and got[3].n_ip == 2
     assert got[4].spans == "iban:5:32" and got[5].spans.startswith("ssn:4:15") and got[9].spans == got[10].spans == ""
+    assert got[11].spans == "card:0:31" and got[11].n_card == 1
 
 
 def test_mix_comes_near_its_targets(spark):
