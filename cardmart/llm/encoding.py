@@ -2,7 +2,7 @@
 
 ``encode_documents`` gives the ids and each piece's byte span in the original
 text, ready for training data or for pointing back into a document.
-``encoding_digests`` gives fingerprints of ids and decoded text instead, to
+``encoding_digests`` gives fingerprints of ids, decoded text and spans instead, to
 compare a corpus between tokenizer versions without storing every id.
 A null text counts as empty; every row gives one row, repeated ids too.
 """
@@ -37,22 +37,24 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
 
 
 def encoding_digests(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) with the end id counted."""
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256, spans_sha256) with the end id counted.
+    The last one is made from the pieces' ends in the text's bytes, as 64-bit numbers."""
     model = read_model(model_path)
     added = T.StructType().add("n_tokens", "long").add("ids_sha256", "string").add(
-        "decoded_sha256", "string")
+        "decoded_sha256", "string").add("spans_sha256", "string")
 
     def start():
         own = encoder(model)
 
         def compute(texts):
-            counts, ids, decoded = [], [], []
+            counts, ids, decoded, spans = [], [], [], []
             for text in texts:
-                line, back = own.encode_and_decode(text or "")
+                line, back, ends = own.encode_with_ends(text or "")
                 counts.append(line.count(" ") + 1)
                 ids.append(hashlib.sha256(line.encode()).hexdigest())
                 decoded.append(hashlib.sha256(back.encode()).hexdigest())
-            return counts, ids, decoded
+                spans.append(hashlib.sha256(ends.astype("<i8").tobytes()).hexdigest())
+            return counts, ids, decoded, spans
         return compute
 
     return map_texts(docs.select("doc_id", "text"), added, start)

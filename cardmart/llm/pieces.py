@@ -14,7 +14,9 @@ import functools
 import os
 import re
 import struct
+from array import array
 
+import numpy as np
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
@@ -92,6 +94,9 @@ class PieceEncoder:
         self._segments = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
         self._ids: dict[str, str] = {}
         self._surfaces: dict[str, str] = {}
+        self._lengths: dict[str, bytes] = {}
+        self._n_bytes = [1 if kind == _BYTE else len(p.replace(SPACE, " ").encode())
+                         for p, kind in zip(self.pieces, self.kinds, strict=True)]
 
     def normalize(self, text: str) -> tuple[str, list[tuple[int, int]]]:
         """The text as it is encoded, and the original bytes of each character.
@@ -174,16 +179,27 @@ class PieceEncoder:
     def encode_and_decode(self, text: str) -> tuple[str, str]:
         """The ids as decimal numbers with single spaces between them, end id
         included, and the text decoded from them."""
+        return self.encode_with_ends(text)[:2]
+
+    def encode_with_ends(self, text: str) -> tuple[str, str, np.ndarray]:
+        """What ``encode_and_decode`` returns, and where each piece ends in the bytes of the
+        original text.  A piece starts where the one before it ends."""
         segments = self.segments(text)
         if len(self._ids) > REMEMBERED:
             self._ids.clear()
             self._surfaces.clear()
+            self._lengths.clear()
         if new := list({s for s in segments if s not in self._ids}):
             for segment, ids in zip(new, self.segment_ids(new), strict=True):
                 self._ids[segment] = " ".join(map(str, ids))
                 self._surfaces[segment] = self.surface(ids)
+                self._lengths[segment] = array("i", [self._n_bytes[i] for i in ids]).tobytes()
         ids = " ".join([*map(self._ids.__getitem__, segments), str(self.end_id)])
-        return ids, "".join(map(self._surfaces.__getitem__, segments)).removeprefix(" ")
+        if self.map or SPACE in text:  # pieces and their sources differ in length
+            ends = np.array([end for _, _, end in self.spans(text)], np.int64)
+        else:  # the leading space that is added stands for no bytes
+            ends = np.frombuffer(b"".join(map(self._lengths.__getitem__, segments)), np.intc).cumsum(dtype=np.int64) - 1
+        return ids, "".join(map(self._surfaces.__getitem__, segments)).removeprefix(" "), ends
 
 
 @functools.lru_cache(maxsize=2)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import struct
 
 import pytest
 import sentencepiece
@@ -32,6 +33,7 @@ def test_ids_spans_and_counts_equal_the_library(library):
         assert line.split(" ") == [str(i) for i in [*ids, own.end_id]] and back == library.decode(ids)
         spans, data = own.spans(text), text.encode()
         assert [s[0] for s in spans] == ids and b"".join(data[a:b] for _, a, b in spans) == data
+        assert own.encode_with_ends(text)[2].tolist() == [end for _, _, end in spans]
         assert count.count(text) == len(ids)
 
 
@@ -61,6 +63,9 @@ def test_documents_keep_every_row(spark, library):
     digests = encoding.encoding_digests(docs).collect()
     assert sorted(r.decoded_sha256 for r in digests) == sorted(
         hashlib.sha256(library.decode(library.encode(t or "")).encode()).hexdigest() for _, t, _ in rows)
+    assert sorted(r.spans_sha256 for r in digests) == sorted(
+        hashlib.sha256(struct.pack(f"<{len(r.ends)}q", *r.ends)).hexdigest()
+        for r in encoding.encode_documents(docs).collect())
     assert counting.token_counts(docs.limit(0)).count() == encoding.encoding_digests(docs.limit(0)).count() == 0
 
 
