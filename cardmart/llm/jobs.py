@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.llm import (counting, encoding, exact_dedup, language, mixing, near_dedup, neighbours,
-                          personal_data, repeated_lines)
+from cardmart.llm import (counting, encoding, exact_dedup, exact_search, language, mixing, near_dedup,
+                          neighbours, personal_data, repeated_lines)
 from cardmart.sources.tables import read_table
 
 
@@ -54,3 +54,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
     return language.predict_languages(read_table(spark, folder, "documents"))
+
+
+def exact_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 best matches of every fiftieth vector by id, by quantised components."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return exact_search.exact_top(vectors, vectors.where("vec_id % 50 = 0"))
