@@ -4,8 +4,7 @@ came from, encoding with byte spans, and decoding.
 Texts are encoded segment by segment.  A segment starts at a run of spaces or
 at a line break and reaches to the next one.  No vocabulary piece spans a
 segment border (checked when the model is loaded), so merges never cross it and
-the ids of a text are those of its segments in order.  Segments repeat a lot,
-so each worker remembers the ones it has seen, up to a fixed number.
+the ids of a text are those of its segments in order.
 """
 
 from __future__ import annotations
@@ -14,16 +13,15 @@ import functools
 import os
 import re
 import struct
-from array import array
 
 import numpy as np
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _BYTE = 1, 6
 
-#: Segments that one worker remembers before it starts afresh.
+#: Words that one worker remembers before it starts afresh.
 REMEMBERED = 200_000
 
 
@@ -86,17 +84,13 @@ class PieceEncoder:
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == _NORMAL}
         if any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in self.scores):
             raise ValueError("a piece of this model spans words")
-        self._plain = {i: p.replace(SPACE, " ") for i, p in enumerate(self.pieces)
-                       if self.kinds[i] == _NORMAL}
         self.end_id = next(i for i, p in enumerate(self.pieces) if p == "</s>")
         self._space_id = self.pieces.index(SPACE)
         self._library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._segments = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
-        self._ids: dict[str, str] = {}
-        self._surfaces: dict[str, str] = {}
-        self._lengths: dict[str, bytes] = {}
-        self._n_bytes = [1 if kind == _BYTE else len(p.replace(SPACE, " ").encode())
-                         for p, kind in zip(self.pieces, self.kinds, strict=True)]
+        self._decimal = list(map(str, range(len(self.pieces))))
+        self._n_bytes = np.array([1 if kind == _BYTE else len(p.replace(SPACE, " ").encode())
+                                  for p, kind in zip(self.pieces, self.kinds, strict=True)], np.int64)
 
     def normalize(self, text: str) -> tuple[str, list[tuple[int, int]]]:
         """The text as it is encoded, and the original bytes of each character.
@@ -157,25 +151,6 @@ class PieceEncoder:
         """The value of a byte piece, which is written like ``<0x0A>``."""
         return int(self.pieces[i][3:5], 16)
 
-    def surface(self, ids: list[int]) -> str:
-        """The text that pieces stand for, added leading space included."""
-        try:
-            return "".join([self._plain[i] for i in ids])
-        except KeyError:  # some are bytes, which only together make characters
-            out = bytearray()
-        for i in ids:
-            kind = self.kinds[i]
-            if kind == _BYTE:
-                out.append(self.pieces_byte(i))
-            elif kind == _UNKNOWN:
-                out += " ⁇ ".encode()
-            elif kind != _CONTROL:
-                out += self.pieces[i].replace(SPACE, " ").encode()
-        return out.decode("utf-8", "replace")
-
-    def decode(self, ids: list[int]) -> str:
-        return self.surface(ids).removeprefix(" ")
-
     def encode_and_decode(self, text: str) -> tuple[str, str]:
         """The ids as decimal numbers with single spaces between them, end id
         included, and the text decoded from them."""
@@ -184,22 +159,12 @@ class PieceEncoder:
     def encode_with_ends(self, text: str) -> tuple[str, str, np.ndarray]:
         """What ``encode_and_decode`` returns, and where each piece ends in the bytes of the
         original text.  A piece starts where the one before it ends."""
-        segments = self.segments(text)
-        if len(self._ids) > REMEMBERED:
-            self._ids.clear()
-            self._surfaces.clear()
-            self._lengths.clear()
-        if new := list({s for s in segments if s not in self._ids}):
-            for segment, ids in zip(new, self.segment_ids(new), strict=True):
-                self._ids[segment] = " ".join(map(str, ids))
-                self._surfaces[segment] = self.surface(ids)
-                self._lengths[segment] = array("i", [self._n_bytes[i] for i in ids]).tobytes()
-        ids = " ".join([*map(self._ids.__getitem__, segments), str(self.end_id)])
+        ids = self._library.encode(text)
         if self.map or SPACE in text:  # pieces and their sources differ in length
             ends = np.array([end for _, _, end in self.spans(text)], np.int64)
         else:  # the leading space that is added stands for no bytes
-            ends = np.frombuffer(b"".join(map(self._lengths.__getitem__, segments)), np.intc).cumsum(dtype=np.int64) - 1
-        return ids, "".join(map(self._surfaces.__getitem__, segments)).removeprefix(" "), ends
+            ends = self._n_bytes[ids].cumsum() - 1
+        return " ".join([self._decimal[i] for i in [*ids, self.end_id]]), self._library.decode(ids), ends
 
 
 @functools.lru_cache(maxsize=2)

@@ -1,11 +1,15 @@
 """Encoding, token counts and languages against the library and known labels."""
 
 import hashlib
+import math
 import random
 import struct
+from fractions import Fraction
 
+import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from cardmart.llm import counting, encoding, language
 from cardmart.llm.pieces import CharacterMap, encoder, read_model
@@ -77,3 +81,36 @@ def test_languages_of_held_out_documents(spark, data_root):
     odd = spark.createDataFrame([(1, None), (1, ""), (2, "12 !?"), (None, "the " * 50000)], "doc_id long, text string")
     assert sorted(r.lang_pred for r in language.identify(odd, probs).collect()) == ["en", "und", "und", "und"]
     assert {r.lang_pred for r in language.identify(odd, {}).collect()} == {"und"}
+
+
+def _segmentations(word):
+    return [[word]] + [[word[:k], *rest] for k in range(1, len(word)) for rest in _segmentations(word[k:])]
+
+
+def test_words_are_summed_over_all_segmentations():
+    probs = {"a": {"▁n": 0.2, "an": 0.3, "na": 0.1, "n": 0.05, "nan": 0.2}, "b": {"▁": 0.5, "a": 0.5}}
+    pieces = set().union(*probs.values())
+    scorer = language.Scorer(probs)
+    for word in ("n", "nana", "banana", "éna"):
+        want = [sum(math.prod(own.get(x, language.UNSEEN) if x in pieces or len(x) == 1 else 0 for x in cut)
+                    for cut in _segmentations("▁" + word)) for own in probs.values()]
+        assert np.allclose(scorer.same_length([word])[0], np.log(want))
+    long = "▁" + "na" * 300  # by exact fractions, as the products underflow
+    for own, got in zip(probs.values(), scorer.same_length([long[1:]])[0], strict=True):
+        reach = [Fraction(1)]
+        for end in range(1, len(long) + 1):
+            reach.append(sum(reach[k] * Fraction(own.get(long[k:end], language.UNSEEN)) for k in range(max(0, end - 3), end)
+                             if long[k:end] in pieces or end - k == 1))
+        assert got == pytest.approx(math.log(reach[-1].numerator) - math.log(reach[-1].denominator))
+    uses = language._expected([("na" * 400, 1)], probs["a"], pieces, 3)
+    assert sum(len(piece) * n for piece, n in uses.items()) == pytest.approx(801)
+
+
+def test_only_letters_tell_a_language(spark):
+    rows = [(1, "² ½ ① 12", "x", 1), (2, "the m² " * 30, "x", 2), (3, "und die über " * 30, "y", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
+    probs = language.fit(docs)
+    assert [r.lang_pred for r in language.identify(docs.drop("score"), probs).collect()] == ["und", "x", "y"]
+    assert language.words("²m²½x") == ["m", "x"]
+    kept = language.keep_identified(docs.withColumn("lang_pred", F.lit(0)))  # names of its own columns
+    assert sorted((r.doc_id, r.score) for r in kept.collect()) == [(2, 2), (3, 3)]
