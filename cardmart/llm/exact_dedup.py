@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from cardmart.llm.common import matching, new_folder, stored, without
 from cardmart.streaming.common import ROCKSDB
 
-#: State in RocksDB, without disk space set aside in advance for every partition.
+#: State in RocksDB, without disk space set aside in advance for every partition.  Stores are
+#: closed after each batch, so that executors don't hold their memory once the index is up to date.
 _STATE = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-          "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+          "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+          "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def sha256(text: Column) -> Column:
