@@ -14,6 +14,7 @@ values, so beyond some thousand texts it hardly changes.
 from __future__ import annotations
 
 import functools
+import math
 import re
 from collections import defaultdict
 
@@ -35,8 +36,8 @@ SAMPLE_TEXTS = 500
 #: Probability of a letter or piece that a language's texts never used.
 UNSEEN = 1e-7
 
-#: Words longer than this are scored in parts, so that products don't underflow.
-LONGEST_WORD = 40
+#: After so many letters products are scaled up again, before they underflow.
+_RESCALED = 32
 
 #: Words that are scored at once; a worker remembers at least twice as many.
 _AT_ONCE = 50_000
@@ -50,8 +51,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 def words(text: str | None) -> list[str]:
     """Lower-case runs of letters."""
     found = _WORD.findall(text.lower()) if text else []
-    if any(len(w) > LONGEST_WORD for w in found):
-        return [w[k:k + LONGEST_WORD] for w in found for k in range(0, len(w), LONGEST_WORD)]
+    if not all(map(str.isalpha, found)):  # superscripts, fractions and the like are no letters
+        return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
     return found
 
 
@@ -71,19 +72,25 @@ def _cuts(word: str, pieces, longest: int) -> list[tuple[int, int, str]]:
     return found
 
 
+def _log_sum(a: float, b: float) -> float:
+    """Logarithm of the sum of two numbers given by their logarithms."""
+    return max(a, b) + math.log1p(math.exp(-abs(a - b))) if min(a, b) > -math.inf else max(a, b)
+
+
 def _expected(counted, probs: dict[str, float], pieces, longest: int) -> dict[str, float]:
     """Expected uses of each piece in (word, times) rows of one language."""
     total: dict[str, float] = defaultdict(float)
+    logs, unseen = {piece: math.log(p) for piece, p in probs.items()}, math.log(UNSEEN)
     for word, times in counted:
-        cuts = _cuts(word, pieces, longest)
+        cuts = [(start, end, piece, logs.get(piece, unseen)) for start, end, piece in _cuts(word, pieces, longest)]
         size = len(word) + 1
-        before, after = [1.0] + [0.0] * size, [0.0] * size + [1.0]
-        for start, end, piece in cuts:
-            before[end] += before[start] * probs.get(piece, UNSEEN)
-        for start, end, piece in sorted(cuts, reverse=True):
-            after[start] += after[end] * probs.get(piece, UNSEEN)
-        for start, end, piece in cuts:
-            total[piece] += times * before[start] * probs.get(piece, UNSEEN) * after[end] / before[size]
+        before, after = [0.0] + [-math.inf] * size, [-math.inf] * size + [0.0]
+        for start, end, _, log in cuts:
+            before[end] = _log_sum(before[end], before[start] + log)
+        for start, end, _, log in sorted(cuts, reverse=True):
+            after[start] = _log_sum(after[start], after[end] + log)
+        for start, end, piece, log in cuts:
+            total[piece] += times * math.exp(before[start] + log + after[end] - before[size])
     return total
 
 
@@ -154,6 +161,7 @@ class Scorer:
     def __init__(self, probs: dict[str, dict[str, float]]):
         self.languages = list(probs)
         pieces = set().union(*probs.values())
+        self._longest = max(map(len, pieces), default=1)
         nodes = {"": 0}
         for piece in pieces:
             for k in range(1, len(piece) + 1):
@@ -174,7 +182,12 @@ class Scorer:
         size = letters.shape[1]
         reach = np.zeros((size + 1, len(found), len(self.languages)))
         reach[0] = 1.0
+        scale = np.zeros(reach.shape[1:])
         for start in range(size):
+            if start and start % _RESCALED == 0:
+                now = reach[start].copy()
+                reach[start:start + self._longest] /= now
+                scale += np.log(now)
             who, node = np.arange(len(found)), np.zeros(len(found), np.int64)
             for end in range(start + 1, size + 1):
                 edge = node << 21 | letters[who, end - 1]
@@ -186,7 +199,7 @@ class Scorer:
                 if not who.size:
                     break
                 reach[end, who] += reach[start, who] * self._probs[node]
-        return np.log(reach[size])
+        return np.log(reach[size]) + scale
 
     def _word_rows(self, found: list[str]) -> np.ndarray:
         at, lengths = self._at, defaultdict(list)
@@ -265,5 +278,5 @@ def keep_identified(docs: DataFrame, model_path: str | None = None) -> DataFrame
     probs = fit(docs.where(~held_out(F.col("doc_id"))), model_path)
     if not probs:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    marked = identify(docs.withColumn("_judged_text", F.col("text")), probs, "_judged_text")
-    return marked.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0.5)).select(docs.columns)
+    marked = identify(docs.select(F.struct("*").alias("document"), "text"), probs)
+    return marked.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0.5)).select("document.*")

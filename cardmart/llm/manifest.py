@@ -41,7 +41,8 @@ def _ranked(rows: DataFrame, order: list[str]) -> DataFrame:
     the group's earlier ranges."""
     keys = ["_group", *order, "_leaf"]
     place = F.monotonically_increasing_id()  # the partition, then 33 bits for the row in it
-    lined = stored(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", place), "lined")
+    # Stored first, as finding the ranges would compute all leaves a second time.
+    lined = stored(stored(rows, "leaves").repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", place), "lined")
     part = F.shiftright("_place", 33)
     ranges = lined.groupBy("_group", part.alias("_part")).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
     group = Window.partitionBy("_group")

@@ -75,8 +75,6 @@ class SortedProjections:
         """Places of the vectors above the collision threshold."""
         count = self._place.shape[1]
         wanted = min(count, max(LEAST_VERIFIED, int(SHARE_VERIFIED * count)))
-        if wanted == count:
-            return np.arange(count)
         centre, half = np.append(query, 0) @ self._axes, self._unit
         while True:
             first = [s.searchsorted(c - half) for s, c in zip(self._sorted, centre)]
