@@ -20,9 +20,3 @@ def round_half_up(c, digits: int, decimal_type: str | None = None) -> Column:
     """Round half away from zero (``round``, not banker's ``bround``)."""
     out = F.round(_col(c), digits)
     return out.cast(decimal_type) if decimal_type else out
-
-
-def safe_divide(numerator, denominator) -> Column:
-    """Quotient, or NULL when the denominator is zero or NULL."""
-    den = _col(denominator)
-    return F.when(den != 0, _col(numerator) / den)

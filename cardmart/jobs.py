@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,12 @@ from cardmart.functions import unknown_pseudonym
 from cardmart.operators import history as history_ops
 from cardmart.operators.graph import connected_components
 from cardmart.operators.merge import merge_upsert
-from cardmart.plans import (analytics, bridges, checks, dimensions, learning, marts, reconcile, reports,
+from cardmart.plans import (analytics, bridges, checks, daily, dimensions, learning, marts, reconcile, reports,
                             staging)
 from cardmart.plans.build import HISTORY, Warehouse
 from cardmart.plans.model import Model
 from cardmart.sources import delimited, workbooks
+from cardmart.sources.ledger import Ledger
 from cardmart.sources.tables import RawExports, TableStore
 
 
@@ -153,7 +155,8 @@ def device_type_percentage(spark, data_dir):
 
 
 def top_products(spark, data_dir):
-    return reports.top_products(model(spark, data_dir).fact_as_written)
+    m = model(spark, data_dir)
+    return reports.top_products_by_total(m.fact_by_total, m.shared("products_with_totals"))
 
 
 def top_products_allocated(spark, data_dir):
@@ -366,6 +369,14 @@ def table_store(spark: SparkSession, job: str, data_dir: str, *params) -> "Table
     return TableStore(spark, f"{work_root(spark)}/cardmart/{job}/{tag}")
 
 
+def dataset_folder(spark: SparkSession, data_dir: str) -> str:
+    """Folder for tables that grow from run to run.  It belongs to the dataset, so it stays the
+    same when exports are added or replaced."""
+    from cardmart.config import work_root
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/cardmart/dataset-{tag}"
+
+
 def _warehouse(spark, data_dir, job, cutoff=DEFAULT_CUTOFF):
     return Warehouse(table_store(spark, job, data_dir, str(cutoff)))
 
@@ -483,6 +494,38 @@ def export_delimited(spark, data_dir, files: int | None = None):
     return delimited.format_lines(transactions)
 
 
+# Daily loads -----------------------------------------------------------------------------
+
+
+def daily_loads(spark: SparkSession, data_dir: str, cutoff: dt.date | None = DEFAULT_CUTOFF,
+                run_ts: dt.datetime = DEFAULT_RUN_TS, parts: int = 8) -> Ledger:
+    """Load every day of workbooks that isn't loaded yet, one run per day, and return the ledger.
+    ``parts``: how finely the saved tables are cut; choose more for larger ones before the first load."""
+    ledger = Ledger(spark, f"{dataset_folder(spark, data_dir)}/daily_loads-{cutoff}", parts)
+    files = raw(spark, data_dir).daily_workbooks.select("path", "content")
+    for day in daily.days_of(files.select("path")):
+        daily.load_day(ledger, files, day, cutoff, run_ts)
+    return ledger
+
+
+def daily_workbook_loads(spark, data_dir):
+    """The store mart after the last day's load."""
+    return daily_loads(spark, data_dir).report("store_mart")
+
+
+def daily_merchant_payouts(spark, data_dir):
+    """What each merchant is owed from each day's exports."""
+    return daily_loads(spark, data_dir).reports("payouts")
+
+
+def past_store_marts(spark, data_dir, days: list[str] | None = None,
+                     cutoff: dt.date | None = DEFAULT_CUTOFF):
+    """The store mart as it stood after each day's load (or those of ``days``)."""
+    ledger = daily_loads(spark, data_dir, cutoff)
+    marts = [daily.past_store_mart(ledger, day, cutoff, DEFAULT_RUN_TS) for day in days or ledger.finished]
+    return reduce(DataFrame.unionByName, [mart.checkpoint() for mart in marts])
+
+
 # Graphs and learned models -------------------------------------------------------------
 
 

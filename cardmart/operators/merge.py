@@ -34,8 +34,3 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str], *,
         batch = batch.select([c for c in batch.columns if c in target.columns])
     kept = target.join(batch.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(batch, allowMissingColumns=True)
-
-
-def full_refresh(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Discard the target and keep only the batch."""
-    return batch

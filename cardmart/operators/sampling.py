@@ -89,8 +89,3 @@ def stratified_sample(df: DataFrame, stratum: str, seed: int | None = None,
             .where(F.col("_r") <= F.col("_need")))
     rows = reduce(DataFrame.unionByName, [whole.select(*cols), edge.select(*cols)])
     return Sample(rows, seed)
-
-
-def sample_size_ok(n: int, k: int) -> bool:
-    """The default size rule, for checks."""
-    return k == min(n, max(200, math.ceil(0.01 * n)))

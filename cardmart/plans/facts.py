@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions import round_half_up
@@ -85,43 +85,60 @@ def flag_amount_variants(stores_side: DataFrame) -> DataFrame:
             .withColumn("_variant", F.coalesce("_variant", F.lit(False))))
 
 
-def _finish(joined: DataFrame, amount, run_ts: dt.datetime, keep_source_amount: bool) -> DataFrame:
-    """Select the fact columns; rows of flagged transactions are deduplicated,
-    all others are distinct already."""
+def _fact_columns(amount: Column, run_ts: dt.datetime, keep_source_amount: bool) -> list:
     cols = [c if c != "transaction_amount" else amount.alias("transaction_amount")
             for c in FACT_COLUMNS if c != "loaded_at"]
-    cols.append(loaded_at(run_ts))
-    if keep_source_amount:
-        cols.append("source_amount")
+    return [*cols, loaded_at(run_ts)] + (["source_amount"] if keep_source_amount else [])
+
+
+def _finish(joined: DataFrame, amount: Column, run_ts: dt.datetime, keep_source_amount: bool) -> DataFrame:
+    """Select the fact columns; rows of flagged transactions are deduplicated,
+    all others are distinct already."""
+    cols = _fact_columns(amount, run_ts, keep_source_amount)
     plain = joined.where(~F.col("_variant")).select(*cols)
     variants = joined.where(F.col("_variant")).select(*cols).distinct()
     return plain.unionByName(variants)
 
 
+def with_totals(stores_side: DataFrame, products: DataFrame) -> DataFrame:
+    """The product side with ``product_total``, the sum of amounts over all rows that pair one of a
+    product's stores' transactions with it.
+
+    The pairs aren't needed for that: a store's transactions have one sum, which counts once for
+    each of its product rows."""
+    store_total = stores_side.groupBy("store_id").agg(F.sum("source_amount").alias("store_total"))
+    product_total = (products.select("product_id", "store_id").join(store_total, "store_id")
+                     .groupBy("product_id").agg(F.sum("store_total").alias("product_total")))
+    return products.join(product_total, "product_id")
+
+
+def _share_of_total() -> Column:
+    share = F.when(F.col("product_total") != 0, F.col("source_amount") / F.col("product_total"))
+    return round_half_up(share, 6, "decimal(38,6)")
+
+
 def fact_as_written(stores_side: DataFrame, products: DataFrame, run_ts: dt.datetime,
                     keep_source_amount: bool = False) -> DataFrame:
     """Every transaction of a store paired with every product of that store.
 
-    ``transaction_amount`` is the amount divided by the sum of amounts over
-    all joined rows of the same product, rounded half away from zero to six
-    places, NULL when that sum is zero.  The pairing itself is a salted join,
-    since a busy store's transactions times its products would otherwise be
-    produced by one task.  The per-product sum is computed
-    without materialising the pairs: per store, the sum over its transaction
-    rows; per product, the sum of its stores' sums over its product rows.
+    ``products`` has totals (``with_totals``).  ``transaction_amount`` is the amount divided by the
+    product's total, rounded half away from zero to six places, NULL when that total is zero.  The
+    pairing is a salted join, since a busy store's transactions times its products would otherwise be
+    produced by one task.
     """
-    store_total = stores_side.groupBy("store_id").agg(F.sum("source_amount").alias("store_total"))
-    product_total = (products.select("product_id", "store_id")
-                     .join(store_total, "store_id")
-                     .groupBy("product_id")
-                     .agg(F.sum("store_total").alias("product_total")))
-    joined = fanout_join(flag_amount_variants(stores_side),
-                         products.join(product_total, "product_id"), "store_id",
-                         ["transaction_id", "device_id"])
-    amount = round_half_up(
-        F.when(F.col("product_total") != 0, F.col("source_amount") / F.col("product_total")),
-        6, "decimal(38,6)")
-    return _finish(joined, amount, run_ts, keep_source_amount)
+    joined = fanout_join(flag_amount_variants(stores_side), products, "store_id", ["transaction_id", "device_id"])
+    return _finish(joined, _share_of_total(), run_ts, keep_source_amount)
+
+
+def fact_by_total(stores_side: DataFrame, products: DataFrame) -> DataFrame:
+    """The as-written fact without writing out its pairs.
+
+    Products of a store with equal totals get equal rows, and nearly all of them have the same
+    total.  So one row stands for all of them: it has the fact's columns without those of the
+    product, ``product_total``, and ``products``, the number of fact rows it stands for."""
+    groups = products.groupBy("store_id", "product_total").agg(F.count("*").alias("products"))
+    return (stores_side.join(groups, "store_id").withColumn("transaction_amount", _share_of_total())
+            .drop("source_amount").distinct())
 
 
 def fact_allocated(stores_side: DataFrame, products: DataFrame,
@@ -134,10 +151,9 @@ def fact_allocated(stores_side: DataFrame, products: DataFrame,
     the amount divided by the number of distinct products among the joined
     rows of the transaction, rounded half away from zero to six places.
     """
-    joined = (flag_amount_variants(stores_side)
-              .join(bridge_product_transactions, "transaction_id")
+    joined = (stores_side.join(bridge_product_transactions, "transaction_id")
               .join(products, ["store_id", "product_id"]))
-    counts = (joined.select("transaction_id", "product_id").distinct()
-              .groupBy("transaction_id").agg(F.count("*").alias("products")))
-    amount = round_half_up(F.col("source_amount") / F.col("products"), 6, "decimal(38,6)")
-    return _finish(joined.join(counts, "transaction_id"), amount, run_ts, keep_source_amount)
+    covered = F.size(F.collect_set("product_id").over(Window.partitionBy("transaction_id")))
+    amount = round_half_up(F.col("source_amount") / covered, 6, "decimal(38,6)")
+    # Rows already lie together by transaction, so removing repeated ones moves nothing.
+    return joined.select(*_fact_columns(amount, run_ts, keep_source_amount)).distinct()

@@ -25,7 +25,7 @@ def _accepted(c: str):
     return F.when(is_accepted(), F.col(c))
 
 
-def _as_written_minutes(fact: DataFrame, lead: int = 5) -> DataFrame:
+def _as_written_minutes(fact: DataFrame, first_rows: DataFrame, lead: int = 5) -> DataFrame:
     """Per store, the original SQL's 'minutes to fifth accepted transaction'.
 
     The SQL orders all of a store's rows by time, and for each accepted row
@@ -34,12 +34,12 @@ def _as_written_minutes(fact: DataFrame, lead: int = 5) -> DataFrame:
     row of that earliest instant, at position ``i``; the answer is the time
     at position ``i + lead``.  That needs only
       * the store's first ``lead + 1`` distinct times with their row counts
-        (a grouped count and a top-n, both bounded per store), and
-      * the rows at the earliest instant, to find ``i`` in the full tie order
+        (a grouped sum and a top-n, both bounded per store), and
+      * ``first_rows``, the rows at the earliest instant, to find ``i`` in the full tie order
         (time, transaction_id, product_id, then the other columns ascending,
         NULLs first).
     """
-    times = fact.groupBy("store_id", TIME).agg(F.count("*").alias("rows"))
+    times = fact.groupBy("store_id", TIME).agg(F.sum("products").alias("rows"))
     firsts = first_n_per_group(times, ["store_id"], [TIME], lead + 1)
     firsts = firsts.withColumn(
         "end_pos", F.sum("rows").over(Window.partitionBy("store_id").orderBy("rn")
@@ -48,9 +48,7 @@ def _as_written_minutes(fact: DataFrame, lead: int = 5) -> DataFrame:
 
     tie_order = ["transaction_id", "product_id"] + [
         c for c in FACT_COLUMNS if c not in (TIME, "transaction_id", "product_id")]
-    at_t0 = (fact.join(earliest, (fact["store_id"] == earliest["store_id"])
-                       & (fact[TIME] == earliest["t0"]), "left_semi")
-             .select("store_id", is_accepted().alias("accepted"), F.struct(*tie_order).alias("k")))
+    at_t0 = first_rows.select("store_id", is_accepted().alias("accepted"), F.struct(*tie_order).alias("k"))
     first_accepted = (at_t0.where("accepted").groupBy("store_id")
                       .agg(F.min("k").alias("first_k")))
     position = (at_t0.join(first_accepted, "store_id")
@@ -65,8 +63,15 @@ def _as_written_minutes(fact: DataFrame, lead: int = 5) -> DataFrame:
                     minutes_between("t0", "target_time").alias("minutes_to_fifth_accepted_transaction")))
 
 
-def store_performance(fact: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Store mart as the original SQL computes it over ``fact_as_written``.
+def at_earliest_time(stores_side: DataFrame) -> DataFrame:
+    """The rows of each store's earliest transaction time."""
+    earliest = stores_side.groupBy("store_id").agg(F.min(TIME).alias(TIME))
+    return stores_side.join(earliest, ["store_id", TIME], "left_semi")
+
+
+def store_performance(fact: DataFrame, first_rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Store mart as the original SQL computes it over the as-written fact, of which ``fact``
+    (``fact_by_total``) has a row for equal ones and ``first_rows`` those at each store's earliest time.
 
     One row per store id and store attributes: distinct accepted
     transactions, the sum of their fact amounts (shares, in that model),
@@ -74,16 +79,21 @@ def store_performance(fact: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """
     totals = fact.groupBy(*STORE_COLUMNS).agg(
         F.count_distinct(_accepted("transaction_id")).alias("nr_accepted_transactions"),
-        F.sum(_accepted("transaction_amount")).alias("total_accepted_transactions_amount"),
+        F.sum(F.when(is_accepted(), _amount_of_all())).alias("total_accepted_transactions_amount"),
         F.min(_accepted(TIME)).alias("first_accepted_transaction_happened_at"))
-    return (totals.join(_as_written_minutes(fact), "store_id", "left")
+    return (totals.join(_as_written_minutes(fact, first_rows), "store_id", "left")
             .select(*STORE_COLUMNS, "minutes_to_fifth_accepted_transaction",
                     "nr_accepted_transactions", "total_accepted_transactions_amount",
                     "first_accepted_transaction_happened_at", loaded_at(run_ts)))
 
 
+def _amount_of_all():
+    """Amount of all fact rows that a row of ``fact_by_total`` stands for."""
+    return (F.col("transaction_amount") * F.col("products")).cast("decimal(38,6)")
+
+
 def device_performance(fact: DataFrame) -> DataFrame:
-    """Device-type mart as the original SQL computes it over ``fact_as_written``.
+    """Device-type mart as the original SQL computes it over the as-written fact (``fact_by_total``).
 
     The SQL takes each row's percentage of its type's amount, deduplicates
     (type, device, store, time, status, percentage) and sums.  The
@@ -93,7 +103,7 @@ def device_performance(fact: DataFrame) -> DataFrame:
     """
     overall = fact.groupBy("device_type").agg(
         F.count_distinct("store_id").alias("nr_stores_is_in"),
-        F.sum("transaction_amount").alias("type_total"),
+        F.sum(_amount_of_all()).alias("type_total"),
         F.min(TIME).alias("first_transaction_at"),
         F.max(TIME).alias("last_transaction_at"))
     distinct_sum = (fact.select("device_type", "device_id", "store_id", TIME,

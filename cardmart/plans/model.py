@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.config import DEFAULT_CUTOFF, DEFAULT_RUN_TS
 from cardmart.plans import bridges, dimensions, facts, marts, staging
-from cardmart.sources.tables import RawExports
+from cardmart.sources.tables import RawExports, stored
 
 #: Layers in build order; later ones read earlier ones.
 LAYERS = [
@@ -63,7 +63,7 @@ class Model:
         """A layer that several computations read, materialised once.
 
         Unless the layer was supplied as a stored table, it is written to the
-        session's checkpoint folder (reliable storage, so a lost executor
+        shared work folder (reliable storage, so a lost executor
         does not force a recomputation from the raw exports) and read back by
         every consumer.  With ``share_intermediates=False`` the plan is
         returned as is.
@@ -71,10 +71,7 @@ class Model:
         if name in self._provided or not self.share_intermediates:
             return self.layer(name)
         if name not in self._shared:
-            from cardmart.config import work_root
-            df = self.layer(name)
-            work_root(df.sparkSession)
-            self._shared[name] = df.checkpoint()
+            self._shared[name] = stored(self.layer(name))
         return self._shared[name]
 
     # staging
@@ -151,19 +148,35 @@ class Model:
                                              self.cutoff)
 
     # facts
+    def _stage_once(self) -> None:
+        """Let the layers below the facts, which all read the transactions, share one staged copy."""
+        if "stage_transactions" not in self._provided:
+            self.__dict__["transactions_since"] = self.shared("transactions_since")
+
     @cached_property
     def store_side(self) -> DataFrame:
+        self._stage_once()
         return facts.store_side(self.dim_stores, self.bridge_store_customers, self.dim_customers,
                                 self.bridge_store_devices, self.dim_devices,
                                 self.bridge_device_transactions, self.dim_transactions)
 
     @cached_property
     def product_side(self) -> DataFrame:
+        self._stage_once()
         return facts.product_side(self.bridge_store_products, self.dim_products)
 
+    @cached_property
+    def products_with_totals(self) -> DataFrame:
+        return facts.with_totals(self.shared("store_side"), self.product_side)
+
     @cached_property
     def fact_as_written(self) -> DataFrame:
-        return facts.fact_as_written(self.shared("store_side"), self.product_side, self.run_ts)
+        return facts.fact_as_written(self.shared("store_side"), self.products_with_totals, self.run_ts)
+
+    @cached_property
+    def fact_by_total(self) -> DataFrame:
+        """What the as-written marts and reports read: the as-written fact, a row for all equal ones."""
+        return facts.fact_by_total(self.shared("store_side"), self.shared("products_with_totals"))
 
     @cached_property
     def fact_allocated(self) -> DataFrame:
@@ -180,11 +193,13 @@ class Model:
     # marts
     @cached_property
     def store_performance(self) -> DataFrame:
-        return marts.store_performance(self.shared("fact_as_written"), self.run_ts)
+        first_rows = facts.fact_as_written(marts.at_earliest_time(self.shared("store_side")),
+                                           self.shared("products_with_totals"), self.run_ts)
+        return marts.store_performance(self.shared("fact_by_total"), first_rows, self.run_ts)
 
     @cached_property
     def device_performance(self) -> DataFrame:
-        return marts.device_performance(self.shared("fact_as_written"))
+        return marts.device_performance(self.shared("fact_by_total"))
 
     @cached_property
     def store_performance_allocated(self) -> DataFrame:
@@ -196,9 +211,3 @@ class Model:
 
     def layer(self, name: str) -> DataFrame:
         return getattr(self, name)
-
-    def use_stored(self, name: str, df: DataFrame) -> "Model":
-        """Like ``use`` for one layer, also for layers outside ``LAYERS``."""
-        self.__dict__[name] = df
-        self._provided.add(name)
-        return self

@@ -40,3 +40,13 @@ def top_products(fact: DataFrame, k: int = 10) -> DataFrame:
     counts = fact.where(is_accepted()).groupBy("product_name").agg(
         F.count("transaction_id").alias("transactions"))
     return counts.orderBy(F.desc("transactions"), F.asc("product_name")).limit(k)
+
+
+def top_products_by_total(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """``top_products`` of the as-written fact, from ``fact_by_total`` and the product side with totals:
+    a product has as many rows as its store has for the product's total."""
+    rows = (fact.where(is_accepted()).groupBy("store_id", "product_total")
+            .agg(F.count("transaction_id").alias("transactions")))
+    counts = (products.join(rows, ["store_id", "product_total"]).groupBy("product_name")
+              .agg(F.sum("transactions").alias("transactions")))
+    return counts.orderBy(F.desc("transactions"), F.asc("product_name")).limit(k)

@@ -9,16 +9,18 @@ same folders.  It assumes one writer per table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart import schemas
+from cardmart.config import work_root
 
 #: Raw tables that a folder of exports may hold.
 RAW_TABLES = ("pay_stores", "pay_devices", "pay_transactions", "txn_reexport", "txn_export_lines",
-              "raw_workbooks")
+              "raw_workbooks", "daily_workbooks")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +28,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared work folder and read back: later steps neither
+    repeat its work nor depend on the executors that did it, and read only the columns they need."""
+    path = f"{work_root(df.sparkSession)}/cardmart/shared/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass
 class RawExports:
     """The three raw exports (plus the later re-export) held in one folder."""
@@ -40,7 +50,7 @@ class RawExports:
     def file_state(self) -> list[tuple]:
         """Number, total size and a hash of path, size and modification time of
         each raw table's files; it changes whenever a file does."""
-        fs, states = _Fs(self.spark, self.folder), []
+        fs, states = FileSystem(self.spark, self.folder), []
         for name in RAW_TABLES:
             if fs.exists(f"{self.folder.rstrip('/')}/{name}.parquet"):
                 file = read_table(self.spark, self.folder, name).select(
@@ -74,13 +84,18 @@ class RawExports:
     def workbooks(self) -> DataFrame:
         return read_table(self.spark, self.folder, "raw_workbooks")
 
+    @property
+    def daily_workbooks(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "daily_workbooks")
+
 
-class _Fs:
+class FileSystem:
     """Thin access to the Hadoop file system that holds a path."""
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
+        self._to_text = jvm.org.apache.commons.io.IOUtils.toString
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self.fs = self._Path(path).getFileSystem(conf)
 
@@ -93,6 +108,12 @@ class _Fs:
             return []
         return sorted(s.getPath().getName() for s in self.fs.listStatus(p) if s.isDirectory())
 
+    def list_files(self, path: str) -> list[str]:
+        """Names of the files in a folder, without those still being written."""
+        p = self._Path(path)
+        names = [s.getPath().getName() for s in self.fs.listStatus(p) if s.isFile()] if self.fs.exists(p) else []
+        return sorted(name for name in names if name[0] not in "._")
+
     def write_text(self, path: str, text: str) -> None:
         out = self.fs.create(self._Path(path), True)
         try:
@@ -100,19 +121,19 @@ class _Fs:
         finally:
             out.close()
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a new file that appears whole or not at all."""
+        folder, name = path.rsplit("/", 1)
+        self.write_text(f"{folder}/_{name}", text)
+        if not self.fs.rename(self._Path(f"{folder}/_{name}"), self._Path(path)):
+            raise FileExistsError(f"{path} exists already; did two runs write at a time?")
+
     def read_text(self, path: str) -> str:
         stream = self.fs.open(self._Path(path))
-        chunks = []
         try:
-            buf = bytearray(65536)
-            while True:
-                n = stream.read(buf)
-                if n <= 0:
-                    break
-                chunks.append(bytes(buf[:n]))
+            return self._to_text(stream, "UTF-8")
         finally:
             stream.close()
-        return b"".join(chunks).decode("utf-8")
 
 
 class TableStore:
@@ -125,7 +146,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _Fs(spark, self.root)
+        self._fs = FileSystem(spark, self.root)
 
     def path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/{version}"
