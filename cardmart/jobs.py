@@ -12,23 +12,24 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import schemas
-from cardmart.config import DEFAULT_CUTOFF, DEFAULT_RUN_TS
+from cardmart.config import DEFAULT_CUTOFF, DEFAULT_RUN_TS, run_stamp, work_root
 from cardmart.functions import unknown_pseudonym
 from cardmart.operators import history as history_ops
 from cardmart.operators.graph import connected_components
 from cardmart.operators.merge import merge_upsert
-from cardmart.plans import (analytics, bridges, checks, daily, dimensions, learning, marts, reconcile, reports,
-                            staging)
+from cardmart.plans import (analytics, bridges, build, changes, checks, daily, dimensions, learning, marts,
+                            reconcile, reports, staging)
 from cardmart.plans.build import HISTORY, Warehouse
 from cardmart.plans.model import Model
 from cardmart.sources import delimited, workbooks
 from cardmart.sources.ledger import Ledger
-from cardmart.sources.tables import RawExports, TableStore
+from cardmart.sources.tables import RawExports, TableStore, stored
 
 
 def model(spark: SparkSession, data_dir: str, cutoff: dt.date | None = DEFAULT_CUTOFF,
@@ -255,10 +256,7 @@ def approx_amount_quantiles(spark, data_dir):
 def stratified_sample_transactions(spark, data_dir, seed: int | None = None):
     """Per-status sample of the transaction dimension.  The seed used is
     logged and written to ``samples/last_seed.txt`` in the work folder."""
-    from cardmart.config import work_root
     from cardmart.operators.sampling import stratified_sample
-    from cardmart.sources.tables import TableStore
-    import logging
     sample = stratified_sample(model(spark, data_dir).dim_transactions, "status", seed)
     logging.getLogger("cardmart").info("stratified sample seed: %d", sample.seed)
     TableStore(spark, work_root(spark)).put_text("samples/last_seed.txt", f"{sample.seed}\n")
@@ -286,6 +284,17 @@ def referential_orphans(spark, data_dir):
     return checks.referential_orphans(m.stage_stores, m.stage_devices, m.stage_transactions)
 
 
+def _flagged(spark, data_dir, name: str, report: DataFrame) -> DataFrame:
+    """The report, computed once.  If it shows violations they are logged as a warning and kept in the
+    table ``failed_checks/<name>``, for the next step of a run to look at."""
+    report = stored(report)
+    failed = checks.findings(report)
+    if not failed.isEmpty():
+        logging.getLogger("cardmart").warning("%s: the check found violations", name)
+        table_store(spark, "failed_checks", data_dir).write(failed, name, "current")
+    return report
+
+
 def _checked_layers(m: Model, declarations) -> dict[str, DataFrame]:
     """The layers named in ``declarations``; the fact, which the marts read
     too, is materialised once and read by all."""
@@ -295,13 +304,13 @@ def _checked_layers(m: Model, declarations) -> dict[str, DataFrame]:
 def check_not_null_declared(spark, data_dir):
     m = model(spark, data_dir)
     tables = _checked_layers(m, checks.NOT_NULL_DECLARED)
-    return checks.check_not_null(tables)
+    return _flagged(spark, data_dir, "not_null", checks.check_not_null(tables))
 
 
 def check_unique_declared(spark, data_dir):
     m = model(spark, data_dir)
     tables = _checked_layers(m, checks.UNIQUE_DECLARED)
-    return checks.check_unique(tables)
+    return _flagged(spark, data_dir, "unique", checks.check_unique(tables))
 
 
 def check_fact_grain(spark, data_dir):
@@ -329,7 +338,41 @@ def late_arriving_transactions(spark, data_dir, hours: int = 24):
 
 
 def check_text_lengths(spark, data_dir):
-    return checks.check_text_lengths(_raw_tables(spark, data_dir))
+    """Texts longer than the load schema declares, counted; their rows go to the quarantine."""
+    store, tables = table_store(spark, "quarantine", data_dir), _raw_tables(spark, data_dir)
+    return checks.check_text_lengths({
+        source: store.write(checks.too_long(df, source), f"{source}_too_long", "dropped", skip_if_done=True)
+        for source, df in tables.items()})
+
+
+def _newest_run(ledger: Ledger, spark: SparkSession, data_dir: str, run_ts: dt.datetime) -> str:
+    """The run that was built from these exports at this run time, or else a new one."""
+    tag = f"{run_stamp(run_ts)}-{exports_tag(spark, data_dir)}"
+    return next((run for run in ledger.finished if run.endswith(tag)), f"{len(ledger.finished):06d}-{tag}")
+
+
+def checked_build(spark, data_dir, cutoff: dt.date | None = DEFAULT_CUTOFF, run_ts: dt.datetime = DEFAULT_RUN_TS):
+    """The documented store mart from dimension rows that pass the declared checks; the others are
+    set aside with a reason."""
+    ledger = Ledger(spark, f"{dataset_folder(spark, data_dir)}/checked-{cutoff}")
+    name = _newest_run(ledger, spark, data_dir, run_ts)
+    if run := ledger.begin(name):
+        build.checked_build(run, model(spark, data_dir, cutoff, run_ts))
+    return ledger.report("store_performance_allocated", name)
+
+
+def fact_changes_after_reexport(spark, data_dir, cutoff: dt.date | None = DEFAULT_CUTOFF,
+                                run_ts: dt.datetime = DEFAULT_RUN_TS):
+    """Bring the saved fact and marts up to date with the later export; fact rows added and removed."""
+    ledger = Ledger(spark, f"{dataset_folder(spark, data_dir)}/facts-{cutoff}-{exports_tag(spark, data_dir)}", parts=8)
+    base, r = model(spark, data_dir, cutoff, run_ts), raw(spark, data_dir)
+    if run := ledger.begin("0-export"):
+        changes.save_first(run, base)
+        run.commit()
+    if run := ledger.begin("1-reexport"):
+        changes.apply_batch(ledger, run, base, Model(r.stores, r.devices, r.reexport, cutoff=cutoff, run_ts=run_ts))
+        run.commit()
+    return ledger.report("fact_changes", "1-reexport")
 
 
 def lost_transactions(spark, data_dir):
@@ -362,23 +405,26 @@ def table_store(spark: SparkSession, job: str, data_dir: str, *params) -> "Table
     """The job's own versioned tables, under the shared work folder, kept apart
     per input folder, state of its files and parameters: an unchanged input
     resumes what an earlier run finished, a changed one is computed anew."""
-    from cardmart.config import work_root
-    from cardmart.sources.tables import TableStore
-    state = RawExports(spark, data_dir).file_state()
-    tag = hashlib.sha1(repr((data_dir.rstrip("/"), state) + params).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(repr((data_dir.rstrip("/"), exports_tag(spark, data_dir), *params)).encode()).hexdigest()[:12]
     return TableStore(spark, f"{work_root(spark)}/cardmart/{job}/{tag}")
 
 
+def exports_tag(spark: SparkSession, data_dir: str) -> str:
+    """Short text that changes whenever an export file does."""
+    return hashlib.sha1(repr(RawExports(spark, data_dir).file_state()).encode()).hexdigest()[:12]
+
+
 def dataset_folder(spark: SparkSession, data_dir: str) -> str:
     """Folder for tables that grow from run to run.  It belongs to the dataset, so it stays the
     same when exports are added or replaced."""
-    from cardmart.config import work_root
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_root(spark)}/cardmart/dataset-{tag}"
 
 
 def _warehouse(spark, data_dir, job, cutoff=DEFAULT_CUTOFF):
-    return Warehouse(table_store(spark, job, data_dir, str(cutoff)))
+    """Tables built from the exports as they are now, and the dataset's one history."""
+    history = TableStore(spark, f"{dataset_folder(spark, data_dir)}/{job}-history-{cutoff}")
+    return Warehouse(table_store(spark, job, data_dir, str(cutoff)), history, f"-{exports_tag(spark, data_dir)}")
 
 
 def nightly_full_build(spark, data_dir, cutoff: dt.date | None = DEFAULT_CUTOFF,
@@ -437,7 +483,6 @@ def merge_new_columns_stores(spark, data_dir, cutoff: dt.date | None = DEFAULT_C
                              split: dt.date = dt.date(2022, 12, 1)):
     """Upsert a batch of stores carrying ``customer_id`` into a store
     dimension that lacks it; the stored dimension gains the column."""
-    from cardmart.config import run_stamp
     from cardmart.functions import on_or_after
     from pyspark.sql import functions as F
     staged = model(spark, data_dir, cutoff, run_ts).stage_stores
@@ -537,7 +582,6 @@ REFUSAL_SPLIT = dt.datetime(2022, 12, 1)
 def card_store_components(spark, data_dir):
     """Stores linked by shared cards, grouped transitively into networks."""
     from pyspark.sql import functions as F
-    from cardmart.config import work_root
     work_root(spark)
     fact = model(spark, data_dir).fact_allocated
     edges = (fact.where(F.col("transaction_card_number") != unknown_pseudonym())
@@ -556,7 +600,6 @@ def refusal_model(spark, data_dir, cutoff: dt.date = REFUSAL_CUTOFF,
     """Train a refusal classifier on earlier transactions, save it, report its
     held-out area under the ROC curve, and return the scores of the later
     transactions."""
-    import logging
     m = model(spark, data_dir, cutoff)
     examples = learning.refusal_examples(m.dim_transactions, m.bridge_device_transactions,
                                          m.dim_devices)

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from cardmart.config import run_stamp
 from cardmart.operators.history import snapshot
 from cardmart.operators.merge import merge_upsert
+from cardmart.plans import checks
 from cardmart.plans.model import LAYERS, Model
-from cardmart.sources.tables import TableStore
+from cardmart.sources.ledger import Run
+from cardmart.sources.tables import TableStore, stored
 
 #: How each layer is kept current by an incremental run: merge keys (None
 #: means the layer is replaced) and whether new columns are added.
@@ -49,9 +51,37 @@ DOWNSTREAM = ["fact_as_written", "fact_allocated", "store_performance", "device_
 HISTORY = "dim_transactions_history"
 
 
+#: Dimensions whose ids are declared to be filled and unique.
+CHECKED_DIMENSIONS = ["dim_stores", "dim_customers", "dim_devices", "dim_products", "dim_transactions"]
+
+
+def checked_build(run: Run, model: Model) -> None:
+    """Build the documented fact and store mart from dimension rows that pass the declared checks.
+
+    Each dimension is published together with ``<name>_set_aside``, its other rows and why.  If a check
+    still fails the run isn't committed, and what was published before stays."""
+    passed = {}
+    for name in CHECKED_DIMENSIONS:
+        judged = stored(checks.with_reason(model.layer(name)))
+        run.publish(f"{name}_set_aside", judged.where("set_aside IS NOT NULL"))
+        passed[name] = run.publish(name, judged.where("set_aside IS NULL").drop("set_aside"))
+    model.use(**passed)
+    fact = run.publish("fact_allocated", model.fact_allocated)
+    mart = run.publish("store_performance_allocated", model.use(fact_allocated=fact).store_performance_allocated)
+
+    ids = [(name, "id") for name in CHECKED_DIMENSIONS]
+    checks.assert_passes(checks.check_not_null(passed, ids))
+    checks.assert_passes(checks.check_unique(passed | {"mart": mart}, [*ids, ("mart", "store_id")]))
+    checks.assert_passes(checks.check_fact_grain({"allocated": fact}))
+    run.commit()
+
+
 class Warehouse:
-    def __init__(self, store: TableStore):
-        self.store = store
+    """Published tables in ``store``.  The history may have a store of its own, which outlives a change of
+    the exports; ``state`` then names the exports that a version comes from."""
+
+    def __init__(self, store: TableStore, history: TableStore | None = None, state: str = ""):
+        self.store, self.history, self.state = store, history or store, state
 
     def publish(self, name: str, df: DataFrame, run_ts: dt.datetime) -> DataFrame:
         return self.store.write(df, name, run_stamp(run_ts), skip_if_done=True)
@@ -75,8 +105,9 @@ class Warehouse:
     def snapshot(self, source: DataFrame, run_ts: dt.datetime,
                  compare_cols: list[str] | None = None) -> DataFrame:
         """History run at ``run_ts`` on top of the newest history before it."""
-        before = self.current(HISTORY, before=run_ts)
-        return self.publish(HISTORY, snapshot(before, source, run_ts, compare_cols), run_ts)
+        before = self.history.latest(HISTORY, run_stamp(run_ts))
+        versions = snapshot(self.history.read(HISTORY, before) if before else None, source, run_ts, compare_cols)
+        return self.history.write(versions, HISTORY, run_stamp(run_ts) + self.state, skip_if_done=True)
 
     def incremental(self, batch: Model, with_history: bool = True) -> dict[str, DataFrame]:
         """Merge a batch of new transaction exports into the published model.

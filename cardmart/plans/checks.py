@@ -93,12 +93,40 @@ def check_fact_grain(facts: dict[str, DataFrame]) -> DataFrame:
                    for name, df in facts.items()])
 
 
-def assert_passes(report: DataFrame, count_col: str | None = None) -> None:
-    """Raise when a report holds findings (rows, or a positive count column)."""
-    findings = report.where(F.col(count_col) > 0) if count_col else report
-    bad = findings.limit(20).collect()
+class CheckFailed(ValueError):
+    """Tables break a check that they must pass before they are published."""
+
+
+def findings(report: DataFrame) -> DataFrame:
+    """The rows of a report that show a violation; those with a count of 0 pass."""
+    return report.where("violations > 0") if "violations" in report.columns else report
+
+
+def assert_passes(report: DataFrame) -> None:
+    """Raise when a report holds findings."""
+    bad = findings(report).limit(20).collect()
     if bad:
-        raise AssertionError(f"data quality check failed: {bad}")
+        raise CheckFailed(f"data quality check failed: {bad}")
+
+
+def with_reason(dimension: DataFrame, key: str = "id") -> DataFrame:
+    """``dimension`` with ``set_aside``: why a row breaks the declared checks, null if it doesn't.
+
+    A key must be filled and unique.  Of rows that share one none is picked as the right one."""
+    repeated = (dimension.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+                .where("_rows > 1").select(key, F.lit(f"repeated {key}").alias("_repeated")))
+    reason = F.when(F.col(key).isNull(), f"missing {key}").otherwise(F.col("_repeated"))
+    return dimension.join(repeated, key, "left").select(*dimension.columns, reason.alias("set_aside"))
+
+
+def too_long(raw: DataFrame, source: str, limit: int = MAX_TEXT_CHARS) -> DataFrame:
+    """Raw rows with a text longer than the load schema declares; a strict load leaves them out."""
+    return raw.where(reduce(lambda a, b: a | b, [F.char_length(c) > limit for c in _text_columns(source)],
+                            F.lit(False)))
+
+
+def _text_columns(source: str) -> list[str]:
+    return [f.name for f in RAW_SCHEMAS[source].fields if f.dataType.simpleString() == "string"]
 
 
 def raw_row_quarantine(dropped: dict[str, DataFrame]) -> DataFrame:
@@ -185,8 +213,7 @@ def check_text_lengths(raw: dict[str, DataFrame], limit: int = MAX_TEXT_CHARS) -
     counted in characters."""
     frames = []
     for table, df in raw.items():
-        text_cols = [f.name for f in RAW_SCHEMAS[table].fields
-                     if f.dataType.simpleString() == "string"]
+        text_cols = _text_columns(table)
         if not text_cols:
             continue
         lengths = _unpivot(df, text_cols, lambda c: F.char_length(F.col(c)))

@@ -49,9 +49,7 @@ def dim_transactions(transactions: DataFrame, cutoff: dt.date | None,
     collapse into one unless they disagree on category, amount or status.
     """
     return (transactions.where(on_or_after("happened_at", cutoff))
-            .select("id", "category_name", "amount", "status",
-                    F.col("card_number").cast("long").alias("card_number"),
-                    "cvv", "created_at", "happened_at")
+            .select("id", "category_name", "amount", "status", "card_number", "cvv", "created_at", "happened_at")
             .distinct()
             .select("*", loaded_at(run_ts)))
 

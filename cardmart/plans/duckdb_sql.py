@@ -56,7 +56,7 @@ SELECT DISTINCT id, device_id, {_label("product_name")} AS product_name,
        COALESCE(product_sku, 'Unknown') AS product_sku,
        {_label("category_name")} AS category_name,
        COALESCE(amount, -9999)::DECIMAL(38,0) AS amount, status,
-       CAST({card} AS VARCHAR) AS card_number,
+       {card} AS card_number,
        {_hash("CAST(COALESCE(cvv, -9999) AS VARCHAR)")} AS cvv,
        created_at, COALESCE(happened_at, created_at) AS happened_at
 FROM {table}

@@ -130,6 +130,15 @@ def fact_as_written(stores_side: DataFrame, products: DataFrame, run_ts: dt.date
     return _finish(joined, _share_of_total(), run_ts, keep_source_amount)
 
 
+def first_fact_rows(stores_side: DataFrame, products: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The as-written fact's rows at each store's earliest transaction time.  There are few, so they are
+    paired with the store's products directly."""
+    time = "transaction_happened_at"
+    earliest = stores_side.groupBy("store_id").agg(F.min(time).alias(time))
+    first = stores_side.join(earliest, ["store_id", time], "left_semi")
+    return first.join(products, "store_id").select(*_fact_columns(_share_of_total(), run_ts, False)).distinct()
+
+
 def fact_by_total(stores_side: DataFrame, products: DataFrame) -> DataFrame:
     """The as-written fact without writing out its pairs.
 

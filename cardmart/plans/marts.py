@@ -63,12 +63,6 @@ def _as_written_minutes(fact: DataFrame, first_rows: DataFrame, lead: int = 5) -
                     minutes_between("t0", "target_time").alias("minutes_to_fifth_accepted_transaction")))
 
 
-def at_earliest_time(stores_side: DataFrame) -> DataFrame:
-    """The rows of each store's earliest transaction time."""
-    earliest = stores_side.groupBy("store_id").agg(F.min(TIME).alias(TIME))
-    return stores_side.join(earliest, ["store_id", TIME], "left_semi")
-
-
 def store_performance(fact: DataFrame, first_rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Store mart as the original SQL computes it over the as-written fact, of which ``fact``
     (``fact_by_total``) has a row for equal ones and ``first_rows`` those at each store's earliest time.

@@ -193,8 +193,7 @@ class Model:
     # marts
     @cached_property
     def store_performance(self) -> DataFrame:
-        first_rows = facts.fact_as_written(marts.at_earliest_time(self.shared("store_side")),
-                                           self.shared("products_with_totals"), self.run_ts)
+        first_rows = facts.first_fact_rows(self.shared("store_side"), self.shared("products_with_totals"), self.run_ts)
         return marts.store_performance(self.shared("fact_by_total"), first_rows, self.run_ts)
 
     @cached_property

@@ -43,11 +43,7 @@ def stage_stores(raw: DataFrame, salt: str = "") -> DataFrame:
 
 
 def clean_transactions(raw: DataFrame, salt: str = "") -> DataFrame:
-    """Row-by-row staging rules for transactions, without the deduplication.
-
-    The card pseudonym is kept as its decimal text, as the staged table
-    declares; the dimension turns it back into a number.
-    """
+    """Row-by-row staging rules for transactions, without the deduplication."""
     return (raw.where(_all_present(REQUIRED_COLUMNS["transaction"]))
             .select("id", "device_id",
                     clean_label("product_name").alias("product_name"),
@@ -55,16 +51,20 @@ def clean_transactions(raw: DataFrame, salt: str = "") -> DataFrame:
                     clean_label("category_name").alias("category_name"),
                     fill_sentinel("amount").alias("amount"),
                     "status",
-                    pseudonym(fill_unknown(strip_identifier("card_number")), salt)
-                    .cast("string").alias("card_number"),
+                    pseudonym(fill_unknown(strip_identifier("card_number")), salt).alias("card_number"),
                     pseudonym(fill_sentinel("cvv"), salt).alias("cvv"),
                     "created_at",
                     F.coalesce("happened_at", "created_at").alias("happened_at")))
 
 
 def stage_transactions(raw: DataFrame, salt: str = "") -> DataFrame:
-    """Distinct cleaned transaction rows (one per product of a transaction)."""
-    return clean_transactions(raw, salt).distinct()
+    """Distinct cleaned transaction rows (one per product of a transaction).
+
+    Equal rows share an id, so dealing the raw rows out by id is the only shuffle: cleaning, the
+    costly part, then runs on all tasks however few files there are, and repeats are removed in place.
+    """
+    dealt = raw.where(_all_present(REQUIRED_COLUMNS["transaction"])).repartition("id")
+    return clean_transactions(dealt, salt).distinct()
 
 
 def raw_since(raw: DataFrame, table: str, cutoff) -> DataFrame:

@@ -100,17 +100,21 @@ class Run:
     def _part(self, keys: list[str]) -> Column:
         return F.pmod(F.xxhash64(*keys), F.lit(self._after.state["parts"])).cast("int")
 
-    def replace(self, table: str, rows: DataFrame, keys: list[str]) -> None:
-        """Let ``rows`` take the place of all valid rows with their keys."""
+    def replace(self, table: str, rows: DataFrame, keys: list[str], gone: DataFrame | None = None) -> None:
+        """Let ``rows`` take the place of all valid rows with their keys.  ``gone`` has keys whose
+        rows go as well, whether or not new ones come."""
         saved = self._after.state["tables"].setdefault(
             table, {"schema": rows.schema.jsonValue(), "valid": {}, "closed": [], "added": [], "replaced": []})
-        spark, name = self._ledger.spark, F.lit(self.name)
+        name = F.lit(self.name)
         new, parts = self._write_parts(rows.withColumn(SINCE, name).withColumn(_PART, self._part(keys)), table, "new")
         saved |= {"added": [f"{new}/{_PART}={part}" for part in parts], "replaced": []}
-        old = [p for part in parts for p in saved["valid"].get(str(part), [])]
+        replacing, affected = self._after._read(saved, saved["added"]).select(*keys), set(parts)
+        if gone is not None:
+            replacing = replacing.union(gone.select(*keys))
+            affected |= {r.part for r in gone.select(self._part(keys).alias("part")).distinct().collect()}
+        old = [p for part in affected for p in saved["valid"].get(str(part), [])]
         if old:
-            before = self._after._read(saved, old)
-            replacing = spark.read.parquet(new).select(*keys).distinct()
+            before, replacing = self._after._read(saved, old), replacing.distinct()
             closed, hit = self._write_parts(before.join(replacing, keys, "left_semi").withColumn(UNTIL, name)
                                             .withColumn(_PART, self._part(keys)), table, "closed")
             if hit:
