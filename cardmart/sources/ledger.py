@@ -54,6 +54,9 @@ class Ledger:
             raise ValueError(f"run {run} comes after {self.finished[-1]}, which is finished already")
         return Run(self, run)
 
+    def has(self, table: str) -> bool:
+        return table in self.state["tables"]
+
     def rows(self, table: str, as_of: str | None = None) -> DataFrame:
         """Valid rows of a table, now or after the run ``as_of``."""
         saved = self.state["tables"][table]
