@@ -92,7 +92,7 @@ def payouts(run: Run) -> DataFrame:
     today = run.added("transaction")
     changes = transaction_values(today).join(before, "id", "left")
     new = changes.where("_before IS NULL").select("id")
-    run.replace("booking", owners(today.join(new, "id", "left_semi"), run.rows("device"), run.rows("store")), ["id"])
+    run.add("booking", owners(today.join(new, "id", "left_semi"), run.rows("device"), run.rows("store")), ["id"])
     change = F.col("value") - F.coalesce("_before", F.lit(0))
 
     def total(counted: Column) -> Column:

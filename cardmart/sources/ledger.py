@@ -103,33 +103,45 @@ class Run:
     def _part(self, keys: list[str]) -> Column:
         return F.pmod(F.xxhash64(*keys), F.lit(self._after.state["parts"])).cast("int")
 
-    def replace(self, table: str, rows: DataFrame, keys: list[str], gone: DataFrame | None = None) -> None:
-        """Let ``rows`` take the place of all valid rows with their keys.  ``gone`` has keys whose
-        rows go as well, whether or not new ones come."""
+    def add(self, table: str, rows: DataFrame, keys: list[str]) -> None:
+        """Save rows whose keys the table doesn't have yet."""
         saved = self._after.state["tables"].setdefault(
             table, {"schema": rows.schema.jsonValue(), "valid": {}, "closed": [], "added": [], "replaced": []})
-        name = F.lit(self.name)
-        new, parts = self._write_parts(rows.withColumn(SINCE, name).withColumn(_PART, self._part(keys)), table, "new")
+        new, parts = self._write_parts(rows.withColumn(SINCE, F.lit(self.name)).withColumn(_PART, self._part(keys)),
+                                       table, "new")
         saved |= {"added": [f"{new}/{_PART}={part}" for part in parts], "replaced": []}
-        replacing, affected = self._after._read(saved, saved["added"]).select(*keys), set(parts)
-        if gone is not None:
-            replacing = replacing.union(gone.select(*keys))
-            affected |= {r.part for r in gone.select(self._part(keys).alias("part")).distinct().collect()}
-        old = [p for part in affected for p in saved["valid"].get(str(part), [])]
-        if old:
-            before, replacing = self._after._read(saved, old), replacing.distinct()
-            closed, hit = self._write_parts(before.join(replacing, keys, "left_semi").withColumn(UNTIL, name)
-                                            .withColumn(_PART, self._part(keys)), table, "closed")
-            if hit:
-                saved["replaced"] = [f"{closed}/{_PART}={part}" for part in hit]
-                saved["closed"] += saved["replaced"]
-                touched = self._after._read(saved, [p for part in hit for p in saved["valid"][str(part)]])
-                kept, left = self._write_parts(touched.join(replacing, keys, "left_anti")
-                                               .withColumn(_PART, self._part(keys)), table, "kept")
-                saved["valid"] |= {str(part): [f"{kept}/{_PART}={part}"] if part in left else [] for part in hit}
         for part in parts:
             saved["valid"].setdefault(str(part), []).append(f"{new}/{_PART}={part}")
 
+    def replace(self, table: str, rows: DataFrame, keys: list[str], gone: DataFrame | None = None) -> None:
+        """Let ``rows`` take the place of all valid rows with their keys.  ``gone`` has keys whose
+        rows go as well, whether or not new ones come."""
+        before = {part: list(folders) for part, folders
+                  in self._after.state["tables"].get(table, {}).get("valid", {}).items()}
+        self.add(table, rows, keys)
+        saved, name = self._after.state["tables"][table], F.lit(self.name)
+        replacing = self.added(table).select(*keys)
+        affected = {folder.rsplit("=", 1)[1] for folder in saved["added"]}
+        if gone is not None:
+            replacing = replacing.union(gone.select(*keys))
+            affected |= {str(r.part) for r in gone.select(self._part(keys).alias("part")).distinct().collect()}
+        old = [folder for part in affected for folder in before.get(part, [])]
+        if not old:
+            return
+        replacing = replacing.distinct()
+        closed, hit = self._write_parts(
+            self._after._read(saved, old).join(replacing, keys, "left_semi").withColumn(UNTIL, name)
+            .withColumn(_PART, self._part(keys)), table, "closed")
+        if hit:
+            saved["replaced"] = [f"{closed}/{_PART}={part}" for part in hit]
+            saved["closed"] += saved["replaced"]
+            touched = self._after._read(saved, [folder for part in hit for folder in before[str(part)]])
+            kept, left = self._write_parts(touched.join(replacing, keys, "left_anti")
+                                           .withColumn(_PART, self._part(keys)), table, "kept")
+            for part in map(str, hit):
+                added = saved["valid"][part][len(before[part]):]
+                saved["valid"][part] = [f"{kept}/{_PART}={part}"] * (int(part) in left) + added
+
     def rows(self, table: str) -> DataFrame:
         """Valid rows of a table, this run's included."""
         return self._after.rows(table)
