@@ -18,7 +18,6 @@ sort the stratum in one task, so:
 
 from __future__ import annotations
 
-import math
 import secrets
 from dataclasses import dataclass
 from functools import reduce
