@@ -23,8 +23,8 @@ from cardmart.functions import unknown_pseudonym
 from cardmart.operators import history as history_ops
 from cardmart.operators.graph import connected_components
 from cardmart.operators.merge import merge_upsert
-from cardmart.plans import (analytics, bridges, build, changes, checks, daily, dimensions, learning, marts,
-                            reconcile, reports, staging)
+from cardmart.plans import (analytics, bridges, build, changes, checks, daily, dimensions, incremental, learning,
+                            marts, reconcile, reports, staging)
 from cardmart.plans.build import HISTORY, Warehouse
 from cardmart.plans.model import Model
 from cardmart.sources import delimited, workbooks
@@ -440,14 +440,13 @@ def nightly_full_build(spark, data_dir, cutoff: dt.date | None = DEFAULT_CUTOFF,
 def incremental_daily_build(spark, data_dir, cutoff: dt.date | None = DEFAULT_CUTOFF,
                             first_run: dt.datetime = DEFAULT_RUN_TS,
                             next_run: dt.datetime = NEXT_RUN_TS):
-    """Nightly build over the transaction export, then a daily run merging
-    the later re-export into every layer by key; returns the merged
-    transaction dimension."""
-    wh = _warehouse(spark, data_dir, "warehouse", cutoff)
-    wh.full_build(model(spark, data_dir, cutoff, first_run))
+    """Load the transaction export, then merge the later one into every layer by key; facts and marts
+    change only where it touches them.  Returns the merged transaction dimension."""
     r = raw(spark, data_dir)
-    batch = Model(r.stores, r.devices, r.reexport, cutoff=cutoff, run_ts=next_run)
-    return wh.incremental(batch)["dim_transactions"]
+    ledger = Ledger(spark, f"{dataset_folder(spark, data_dir)}/model-{cutoff}-{exports_tag(spark, data_dir)}", parts=8)
+    incremental.load_batch(ledger, model(spark, data_dir, cutoff, first_run))
+    incremental.load_batch(ledger, Model(r.stores, r.devices, r.reexport, cutoff=cutoff, run_ts=next_run))
+    return ledger.rows("dim_transactions", run_stamp(next_run))
 
 
 def _history_sources(spark, data_dir, cutoff, loaded):

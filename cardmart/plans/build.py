@@ -1,4 +1,4 @@
-"""Warehouse runs: the nightly full build and the daily incremental merge.
+"""Warehouse runs: the nightly full build and the checked build.
 
 Each layer is published as a version of a table in a ``TableStore``, named
 by the run stamp.  A version appears only once Spark has committed it, so
@@ -15,42 +15,13 @@ from pyspark.sql import DataFrame
 
 from cardmart.config import run_stamp
 from cardmart.operators.history import snapshot
-from cardmart.operators.merge import merge_upsert
 from cardmart.plans import checks
 from cardmart.plans.model import LAYERS, Model
 from cardmart.sources.ledger import Run
 from cardmart.sources.tables import TableStore, stored
 
-#: How each layer is kept current by an incremental run: merge keys (None
-#: means the layer is replaced) and whether new columns are added.
-MERGE_RULES: dict[str, tuple[list[str] | None, bool]] = {
-    "dim_customers": (["id"], True),
-    "dim_devices": (None, False),
-    "dim_products": (["id"], True),
-    "dim_stores": (["id"], True),
-    "dim_transactions": (["id"], True),
-    "bridge_device_transactions": (["transaction_id", "device_id"], False),
-    "bridge_product_transactions": (["transaction_id", "product_id"], False),
-    "bridge_store_customers": (["store_id", "customer_id"], False),
-    "bridge_store_devices": (None, False),
-    "bridge_store_products": (["product_id", "store_id"], True),
-    "fact_as_written": (["transaction_id", "store_id", "customer_id", "device_id",
-                         "product_id"], True),
-    "fact_allocated": (["transaction_id", "store_id", "customer_id", "device_id",
-                        "product_id"], False),
-    "store_performance": (["store_id"], False),
-    "store_performance_allocated": (["store_id"], False),
-    "device_performance": (["device_type"], False),
-    "device_type_share": (["device_type"], False),
-}
-
-#: Layers recomputed from the merged dimensions and bridges.
-DOWNSTREAM = ["fact_as_written", "fact_allocated", "store_performance", "device_performance",
-              "store_performance_allocated", "device_type_share"]
-
 HISTORY = "dim_transactions_history"
 
-
 #: Dimensions whose ids are declared to be filled and unique.
 CHECKED_DIMENSIONS = ["dim_stores", "dim_customers", "dim_devices", "dim_products", "dim_transactions"]
 
@@ -86,10 +57,6 @@ class Warehouse:
     def publish(self, name: str, df: DataFrame, run_ts: dt.datetime) -> DataFrame:
         return self.store.write(df, name, run_stamp(run_ts), skip_if_done=True)
 
-    def current(self, name: str, before: dt.datetime | None = None) -> DataFrame | None:
-        version = self.store.latest(name, run_stamp(before) if before else None)
-        return self.store.read(name, version) if version else None
-
     def full_build(self, model: Model, with_history: bool = True) -> dict[str, DataFrame]:
         """Rebuild every layer from the raw exports, replacing earlier contents,
         then run one history snapshot at the model's run time."""
@@ -108,34 +75,3 @@ class Warehouse:
         before = self.history.latest(HISTORY, run_stamp(run_ts))
         versions = snapshot(self.history.read(HISTORY, before) if before else None, source, run_ts, compare_cols)
         return self.history.write(versions, HISTORY, run_stamp(run_ts) + self.state, skip_if_done=True)
-
-    def incremental(self, batch: Model, with_history: bool = True) -> dict[str, DataFrame]:
-        """Merge a batch of new transaction exports into the published model.
-
-        ``batch`` is a model over the new transaction export (and the current
-        store and device exports) with the run's load time.  Dimensions and
-        bridges are merged by key or replaced, as ``MERGE_RULES`` says, so new
-        stores, customers and devices enter the model; facts and marts are
-        recomputed from the merged layers and merged by key; the history runs
-        on the merged transaction dimension.
-        """
-        run_ts = batch.run_ts
-        merged = {}
-        for name in LAYERS:
-            if name.startswith("stage_"):
-                continue
-            previous = self.current(name, before=run_ts)
-            if previous is None:
-                raise FileNotFoundError(f"no published {name} to merge into")
-            source = batch
-            if name in DOWNSTREAM:
-                source = Model(batch.raw_stores, batch.raw_devices, batch.raw_transactions,
-                               batch.cutoff, run_ts, batch.salt).use(**merged)
-            keys, add_cols = MERGE_RULES[name]
-            new = source.layer(name)
-            if keys is not None:
-                new = merge_upsert(previous, new, keys, add_new_columns=add_cols)
-            merged[name] = self.publish(name, new, run_ts)
-        if with_history:
-            merged[HISTORY] = self.snapshot(merged["dim_transactions"], run_ts)
-        return merged

@@ -100,14 +100,18 @@ def _finish(joined: DataFrame, amount: Column, run_ts: dt.datetime, keep_source_
     return plain.unionByName(variants)
 
 
-def with_totals(stores_side: DataFrame, products: DataFrame) -> DataFrame:
+def store_totals(stores_side: DataFrame) -> DataFrame:
+    """(store_id, store_total): the summed amounts of each store's transactions."""
+    return stores_side.groupBy("store_id").agg(F.sum("source_amount").alias("store_total"))
+
+
+def with_totals(totals: DataFrame, products: DataFrame) -> DataFrame:
     """The product side with ``product_total``, the sum of amounts over all rows that pair one of a
     product's stores' transactions with it.
 
-    The pairs aren't needed for that: a store's transactions have one sum, which counts once for
-    each of its product rows."""
-    store_total = stores_side.groupBy("store_id").agg(F.sum("source_amount").alias("store_total"))
-    product_total = (products.select("product_id", "store_id").join(store_total, "store_id")
+    The pairs aren't needed for that: a store's transactions have one sum (``store_totals``), which
+    counts once for each of its product rows."""
+    product_total = (products.select("product_id", "store_id").join(totals, "store_id")
                      .groupBy("product_id").agg(F.sum("store_total").alias("product_total")))
     return products.join(product_total, "product_id")
 

@@ -29,6 +29,10 @@ LAYERS = [
     "device_type_share",
 ]
 
+#: Layers below the facts that are computed from staged transactions.
+FROM_TRANSACTIONS = {"dim_products", "dim_transactions", "bridge_device_transactions", "bridge_product_transactions",
+                     "bridge_store_products"}
+
 
 class Model:
     def __init__(self, raw_stores: DataFrame, raw_devices: DataFrame,
@@ -150,7 +154,7 @@ class Model:
     # facts
     def _stage_once(self) -> None:
         """Let the layers below the facts, which all read the transactions, share one staged copy."""
-        if "stage_transactions" not in self._provided:
+        if "stage_transactions" not in self._provided and not FROM_TRANSACTIONS <= self._provided:
             self.__dict__["transactions_since"] = self.shared("transactions_since")
 
     @cached_property
@@ -167,7 +171,7 @@ class Model:
 
     @cached_property
     def products_with_totals(self) -> DataFrame:
-        return facts.with_totals(self.shared("store_side"), self.product_side)
+        return facts.with_totals(facts.store_totals(self.shared("store_side")), self.product_side)
 
     @cached_property
     def fact_as_written(self) -> DataFrame:

@@ -67,6 +67,13 @@ class Ledger:
                      .unionByName(closed.where((F.col(SINCE) <= as_of) & (F.col(UNTIL) > as_of)).drop(UNTIL)))
         return valid.drop(SINCE)
 
+    def versions(self, table: str) -> DataFrame:
+        """All rows that a table ever had, with the runs that brought and replaced them."""
+        saved = self.state["tables"][table]
+        valid = self._read(saved, [p for parts in saved["valid"].values() for p in parts])
+        return valid.withColumn(UNTIL, F.lit(None).cast("string")).unionByName(
+            self._read(saved, saved["closed"], closed=True))
+
     def report(self, name: str, run: str | None = None) -> DataFrame:
         """What the run (by default the last one) published under this name."""
         return self.spark.read.parquet(self.state["reports"][name][run or self.finished[-1]])
@@ -104,9 +111,11 @@ class Run:
         return F.pmod(F.xxhash64(*keys), F.lit(self._after.state["parts"])).cast("int")
 
     def add(self, table: str, rows: DataFrame, keys: list[str]) -> None:
-        """Save rows whose keys the table doesn't have yet."""
+        """Save rows whose keys the table doesn't have yet.  Columns that it lacks are added, null in earlier rows."""
         saved = self._after.state["tables"].setdefault(
             table, {"schema": rows.schema.jsonValue(), "valid": {}, "closed": [], "added": [], "replaced": []})
+        known = {field["name"] for field in saved["schema"]["fields"]}
+        saved["schema"]["fields"] += [f for f in rows.schema.jsonValue()["fields"] if f["name"] not in known]
         new, parts = self._write_parts(rows.withColumn(SINCE, F.lit(self.name)).withColumn(_PART, self._part(keys)),
                                        table, "new")
         saved |= {"added": [f"{new}/{_PART}={part}" for part in parts], "replaced": []}
