@@ -53,6 +53,21 @@ def test_round_trip_through_files(spark):
     assert "product_name" in bad.reason
 
 
+def test_line_numbers_of_files_read_in_blocks(spark, tmp_path):
+    texts = {"a": [f"line {i}" * (i % 7) for i in range(300)], "b": ["", "é\r", ""], "c": ["no line break at the end"]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes(("\n".join(lines) + "\n" * (name != "c")).encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        read = delimited.read_delimited_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    for name, lines in texts.items():
+        found = sorted((r.line_no, r.line) for r in read if r.path.endswith(f"/{name}"))
+        assert found == list(enumerate(lines, 1))
+
+
 def test_export_refuses_values_that_break_the_format(spark):
     bad = list(ROWS[0])
     bad[2] = "tea|||coffee"
