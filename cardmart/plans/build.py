@@ -22,6 +22,10 @@ from cardmart.sources.tables import TableStore, stored
 
 HISTORY = "dim_transactions_history"
 
+#: Layers written in the order of a key: looking up single ids or a batch's id range reads few files.
+KEY_ORDER = {"stage_devices": ["id"], "stage_stores": ["id"], "stage_transactions": ["id"],
+             "store_performance": ["store_id"], "store_performance_allocated": ["store_id"]}
+
 #: Dimensions whose ids are declared to be filled and unique.
 CHECKED_DIMENSIONS = ["dim_stores", "dim_customers", "dim_devices", "dim_products", "dim_transactions"]
 
@@ -55,7 +59,7 @@ class Warehouse:
         self.store, self.history, self.state = store, history or store, state
 
     def publish(self, name: str, df: DataFrame, run_ts: dt.datetime) -> DataFrame:
-        return self.store.write(df, name, run_stamp(run_ts), skip_if_done=True)
+        return self.store.write(df, name, run_stamp(run_ts), skip_if_done=True, ordered_by=KEY_ORDER.get(name))
 
     def full_build(self, model: Model, with_history: bool = True) -> dict[str, DataFrame]:
         """Rebuild every layer from the raw exports, replacing earlier contents,

@@ -170,15 +170,18 @@ class TableStore:
         return self.spark.read.parquet(self.path(name, version))
 
     def write(self, df: DataFrame, name: str, version: str, *, skip_if_done: bool = False,
-              partition_by: list[str] | None = None) -> DataFrame:
+              partition_by: list[str] | None = None, ordered_by: list[str] | None = None) -> DataFrame:
         """Publish ``df`` as a version of ``name`` and return the stored table.
 
         The version becomes visible only once all files are committed.  With
         ``skip_if_done`` an already complete version is kept as it is, which
-        lets an interrupted run resume where it stopped.
+        lets an interrupted run resume where it stopped.  ``ordered_by`` gives each
+        file a range of these columns' values, so that filters on the first of them skip the others.
         """
         target = self.path(name, version)
         if not (skip_if_done and self.has(name, version)):
+            if ordered_by:
+                df = df.repartitionByRange(*ordered_by).sortWithinPartitions(*ordered_by)
             writer = df.write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)

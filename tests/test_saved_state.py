@@ -8,6 +8,7 @@ import sys
 from pyspark.sql import functions as F
 
 from cardmart import jobs
+from cardmart.sources.tables import TableStore
 
 _HISTORY_RUN = """
 import datetime as dt, sys
@@ -46,6 +47,22 @@ def test_changed_input_gives_a_new_result(spark, data_root, tmp_path):
     assert jobs.merge_new_columns_stores(spark, str(tmp_path), run_ts=run).count() > before
 
 
+def test_tables_in_key_order_are_read_in_part(spark, tmp_path):
+    rows = spark.range(20000).select(((F.col("id") * 7919) % 20000).alias("id"), F.lit("text").alias("v"))
+    read = {}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files for few rows
+    try:
+        for name, order in (("as it comes", None), ("by id", ["id"])):
+            table = TableStore(spark, str(tmp_path)).write(rows.repartition(8), name, "1", ordered_by=order)
+            some = table.where("id >= 19000")
+            assert len(some.collect()) == 1000
+            scan = some._jdf.queryExecution().executedPlan().collectLeaves().head()
+            read[name] = scan.metrics().apply("numOutputRows").value()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert read["as it comes"] == 20000 and read["by id"] < 10000
+
+
 def test_dropped_rows_are_kept_with_their_reason(spark, data_root):
     folder = f"{data_root}/sf0.001"
     counted = {(r.source, r.missing): r.rows for r in jobs.raw_row_quarantine(spark, folder).collect()}
