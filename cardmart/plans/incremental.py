@@ -94,8 +94,8 @@ def _merged(run: Run, batch: Model, **layers: DataFrame) -> Model:
     return Model(None, None, None, batch.cutoff, batch.run_ts).use(**saved | layers)
 
 
-def _update_allocated(ledger: Ledger, run: Run, batch: Model, touched: DataFrame) -> None:
-    run.replace("fact_allocated", only(_merged(run, batch), touched).fact_allocated, ["transaction_id"], gone=touched)
+def _update_allocated(run: Run, batch: Model, touched: DataFrame, fact: DataFrame) -> None:
+    run.replace("fact_allocated", fact, ["transaction_id"], gone=touched)
     stores = stored(_union([run.added("fact_allocated").select("store_id"),
                             run.replaced("fact_allocated").select("store_id")]))
     rows = run.rows("fact_allocated").join(stores, "store_id", "left_semi")
@@ -104,20 +104,26 @@ def _update_allocated(ledger: Ledger, run: Run, batch: Model, touched: DataFrame
     run.publish("device_type_share", marts.device_type_share(run.rows("fact_allocated")))
 
 
-def _update_as_written(ledger: Ledger, run: Run, batch: Model, touched: DataFrame) -> None:
-    """The as-written fact is saved with one row for all equal ones (``facts.fact_by_total``)."""
-    sold = only(_merged(run, batch), touched).store_side.select("store_id")
-    if ledger.has("fact_by_total"):
-        sold = sold.union(ledger.rows("fact_by_total").join(touched, "transaction_id", "left_semi").select("store_id"))
-    sold = stored(sold.distinct())
-
-    # Sales of these stores change the totals of their products, wherever else these ids are used.
+def _stores_to_total(ledger: Ledger, run: Run, touched: DataFrame, side: DataFrame) -> DataFrame:
+    """(store_id) of stores whose as-written rows change: those of the touched transactions, now and
+    before, and those that use a product id of theirs, because its total changes."""
+    before = ledger.rows("fact_by_total").join(touched, "transaction_id", "left_semi")
+    sold = stored(_union([side.select("store_id"), before.select("store_id")]))
     offers = run.rows("bridge_store_products")
     shared = offers.join(offers.join(sold, "store_id", "left_semi").select("product_id").distinct(),
                          "product_id", "left_semi").select("store_id")
-    stores = stored(_union([sold, shared]))
-    devices = run.rows("bridge_store_devices").join(stores, "store_id", "left_semi")
-    side = stored(_merged(run, batch, bridge_store_devices=devices).store_side)
+    return stored(_union([sold, shared]))
+
+
+def _update_as_written(ledger: Ledger, run: Run, batch: Model, touched: DataFrame, side: DataFrame) -> None:
+    """The as-written fact is saved with one row for all equal ones (``facts.fact_by_total``).
+    ``side``: the touched transactions with device, store and merchant."""
+    if ledger.finished:
+        stores = _stores_to_total(ledger, run, touched, side)
+        devices = run.rows("bridge_store_devices").join(stores, "store_id", "left_semi")
+        side = stored(_merged(run, batch, bridge_store_devices=devices).store_side)
+    else:
+        stores = stored(side.select("store_id").distinct())
     run.replace("store_totals", facts.store_totals(side), ["store_id"], gone=stores)
     products = stored(facts.with_totals(run.rows("store_totals"), _merged(run, batch).product_side)
                       .join(stores, "store_id", "left_semi"))
@@ -147,11 +153,19 @@ def load_batch(ledger: Ledger, batch: Model) -> None:
         else:
             run.replace(name, staged.layer(name), MERGED[name])
 
-    # The layers are independent, and most of their jobs are too short to fill a cluster.
-    with ThreadPoolExecutor() as pool:
+    # The layers are independent, and many of their jobs are too short to fill a cluster.
+    with ThreadPoolExecutor(max_workers=3) as pool:
         list(pool.map(merge, [*MERGED, *WHOLE]))
+    merged = _merged(run, batch)
+    if ledger.finished:
         touched = stored(touched_transactions(run))
-        list(pool.map(lambda update: update(ledger, run, batch, touched), [_update_allocated, _update_as_written]))
+        merged = only(merged, touched)
+    else:
+        touched = run.rows("dim_transactions").select(F.col("id").alias("transaction_id")).distinct()
+    side = stored(merged.store_side)
+    _update_allocated(run, batch, touched, facts.fact_allocated(
+        side, merged.product_side, merged.bridge_product_transactions, batch.run_ts))
+    _update_as_written(ledger, run, batch, touched, side)
     run.commit()
 
 
