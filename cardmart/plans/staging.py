@@ -72,8 +72,8 @@ def raw_since(raw: DataFrame, table: str, cutoff) -> DataFrame:
 
     Staging leaves store ``created_at`` unchanged and sets a transaction's
     ``happened_at`` to ``created_at`` when missing, so these raw conditions
-    equal the cutoff on the staged rows.  Written on raw columns, they reach
-    the Parquet scan and skip row groups outside the dates.
+    equal the cutoff on the staged rows.  Written on raw columns, they drop
+    rows outside the dates before any cleaning or shuffle.
     """
     from cardmart.functions import on_or_after
     if cutoff is None:
