@@ -12,7 +12,10 @@ from py4j.protocol import Py4JJavaError
 
 from cardmart import schemas
 from cardmart.sources import delimited
+from cardmart.sources.tables import TableStore
 from cardmart.sources.workbooks import load_workbooks
+from cardmart.streaming import exports
+from cardmart.streaming.common import drain
 
 # Made-up transaction rows for the test, including awkward values.
 ROWS = [
@@ -154,3 +157,16 @@ def test_cell_of_wrong_type_names_the_file(spark):
     files = _files(spark, [("wb/device_2.xlsx", bytearray(content))])
     with pytest.raises(Exception, match="device_2.xlsx"):
         load_workbooks(files, schemas.RAW_DEVICE, "device_").collect()
+
+
+def test_small_export_files_share_a_batch(spark, tmp_path):
+    for name in "abcde":
+        (tmp_path / "arrivals").mkdir(exist_ok=True)
+        (tmp_path / "arrivals" / name).write_text(f"{delimited.header()}\n7{'|||' * 10}\n7|||8\n")
+    for size, batches in ((exports.BATCH_BYTES, 1), (1, 5)):
+        store = TableStore(spark, f"{tmp_path}/{size}/tables")
+        lines = exports.export_file_lines(spark, str(tmp_path / "arrivals"), size)
+        drain(exports.ingest_export_files(lines, store, f"{tmp_path}/{size}/checkpoint"))
+        assert len(store.versions("raw_transaction")) == batches
+        for table in ("raw_transaction", "quarantine"):
+            assert exports.read_batches(store, table).count() == 5
