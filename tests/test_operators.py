@@ -11,6 +11,7 @@ from cardmart.operators.graph import connected_components
 from cardmart.operators.sampling import stratified_sample
 from cardmart.operators.skew import fanout_join
 from cardmart.operators.topn import first_n_per_group
+from cardmart.plans import facts
 from cardmart.plans.analytics import pairs_by_set, product_pairs
 
 
@@ -130,3 +131,21 @@ def test_pairs_by_set_survive_colliding_signatures(spark):
         "transaction_id", "0L as _s1", "0L as _s2", "count as _k")
     got = {(r.name_a, r.name_b): r.transactions for r in pairs_by_set(b, sigs).collect()}
     assert got == _pairs(baskets)
+
+
+def test_a_busy_store_is_spread_over_tasks(spark):
+    side = spark.range(2000).select(
+        F.when(F.col("id") < 1000, 0).otherwise(F.col("id")).alias("store_id"), F.col("id").alias("transaction_id"),
+        F.lit(1).alias("device_id"), F.lit(6).cast("decimal(38,0)").alias("source_amount"))
+    products = side.select("store_id", F.lit(12).cast("decimal(38,0)").alias("product_total")).distinct()
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        fact = facts.fact_by_total(side.union(side), products)
+        tasks = fact.where("store_id = 0").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(r["count"] for r in tasks) == 1000 and len(tasks) > 1
