@@ -5,26 +5,21 @@ with the current source rows, column by column with NULL equal to NULL:
 identical rows stay open untouched, open versions with no identical source
 row are closed at the run time (a vanished key is closed with no extra row),
 and source rows with no identical open version open at the run time.
-The comparison is one null-safe equi-join, planned as a shuffle join on all
-compared columns, so no key group is gathered in one task.
+Open versions and source rows are dealt out once by all compared columns, so no
+key group is gathered in one task and each row is moved and sorted once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
 
-def _same(left: DataFrame, right: DataFrame, cols: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def snapshot(history: DataFrame | None, source: DataFrame, run_ts: dt.datetime,
              compare_cols: list[str] | None = None) -> DataFrame:
     """The history after one run at ``run_ts`` over the full current source.
@@ -35,18 +30,22 @@ def snapshot(history: DataFrame | None, source: DataFrame, run_ts: dt.datetime,
     version missing from it is closed.
     """
     ts = F.lit(run_ts).cast("timestamp")
-    src = source.distinct()
     cols = compare_cols or source.columns
-    opened = src.select("*", ts.alias(VALID_FROM), F.lit(None).cast("timestamp").alias(VALID_TO))
+    opened = source.select("*", ts.alias(VALID_FROM), F.lit(None).cast("timestamp").alias(VALID_TO))
     if history is None:
-        return opened
+        return opened.distinct()
     current = history.where(F.col(VALID_TO).isNull())
     closed = history.where(F.col(VALID_TO).isNotNull())
-    kept = current.join(src, _same(current, src, cols), "left_semi")
-    ended = (current.join(src, _same(current, src, cols), "left_anti")
-             .withColumn(VALID_TO, ts))
-    new = opened.join(current, _same(opened, current, cols), "left_anti")
-    return reduce(DataFrame.unionByName, [closed, kept, ended, new])
+    rows = current.withColumn("_saved", F.lit(True)).unionByName(opened.withColumn("_saved", F.lit(False)))
+    # Both windows read the same sorted rows: equal in the compared columns, and equal in all.
+    alike = Window.partitionBy(*cols)
+    equal = Window.partitionBy(*cols, *[c for c in source.columns if c not in cols]).orderBy("_saved")
+    judged = (rows.withColumn("_copy", F.row_number().over(equal))
+              .withColumn("_vanished", F.min("_saved").over(alike))
+              .withColumn("_known", F.max("_saved").over(alike)))
+    now = (judged.where(F.col("_saved") | (~F.col("_known") & (F.col("_copy") == 1)))
+           .withColumn(VALID_TO, F.when(F.col("_vanished"), ts)))
+    return closed.unionByName(now.select(*closed.columns))
 
 
 def current_versions(history: DataFrame) -> DataFrame:

@@ -74,3 +74,15 @@ def test_reloaded_rows_are_new_versions_when_compared(spark):
     b = spark.createDataFrame([(1, T2)], "id long, loaded_at timestamp")
     assert snapshot(snapshot(None, a, T1), b, T2).count() == 2
     assert snapshot(snapshot(None, a, T1), b, T2, compare_cols=["id"]).count() == 1
+
+
+def test_history_reads_its_source_once(spark):
+    """Source rows repeat, and two of them share the compared column."""
+    saved = snapshot(None, spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), T1)
+    source = spark.range(2, 4).selectExpr("id", "explode(array('b', 'b', 'c')) AS v")
+    h = snapshot(saved, source, T2)
+    assert h._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert rows(h.where("valid_to IS NULL"), "id", "v") == [(2, "b"), (2, "c"), (3, "b"), (3, "c")]
+    assert rows(h.where("valid_to IS NOT NULL"), "id", "v") == [(1, "a")]
+    by_id = snapshot(saved, source, T2, compare_cols=["id"])
+    assert rows(by_id.where("valid_to IS NULL"), "id", "v") == [(2, "b"), (3, "b"), (3, "c")]
