@@ -1,8 +1,9 @@
 """Cards used unusually often within a few hours, while transactions stream in.
 
 All uses of a card are kept, so a use that arrives late gets its own count and raises those of
-later ones.  Uses and counts are tables of a ``Ledger``: a micro-batch reads and rewrites only the
-cards it brings, both tables change together, and a batch repeated after a restart is left out.
+later ones.  Uses and counts are tables of a ``Ledger``: a micro-batch adds its uses and counts again
+only those of the cards it brings, both tables change together, and a batch repeated after a restart
+is left out.
 """
 
 from __future__ import annotations
@@ -43,14 +44,12 @@ def card_bursts(rows: DataFrame, ledger: Ledger, cutoff: dt.date | None, checkpo
         run = ledger.begin(f"{batch_id:012d}")
         if run is None:
             return
-        new = card_uses(batch, cutoff)
-        if ledger.has("uses"):
-            earlier = ledger.rows("uses").join(new.select("card_number").distinct(), "card_number", "left_semi")
-            new = (new.unionByName(earlier).groupBy("card_number", "transaction_id")
-                   .agg(F.min("happened_at").alias("happened_at")))
-        run.replace("uses", new, ["card_number"])
-        cards = run.added("uses")
-        run.replace("bursts", bursts(cards), ["card_number"], gone=cards.select("card_number").distinct())
+        run.add("uses", card_uses(batch, cutoff), ["card_number"])
+        uses, cards = run.added("uses"), run.added("uses").select("card_number").distinct()
+        if ledger.has("uses"):  # a use may come in several batches, and counts once, at its earliest time
+            uses = (run.rows("uses").join(cards, "card_number", "left_semi").groupBy("card_number", "transaction_id")
+                    .agg(F.min("happened_at").alias("happened_at")))
+        run.replace("bursts", bursts(uses), ["card_number"], gone=cards)
         run.commit()
 
     return rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).start()

@@ -36,5 +36,7 @@ def test_any_arrival_order_gives_the_same_bursts(spark, tmp_path):
         spark.createDataFrame(rows[wave::3], schemas.RAW_TRANSACTION).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
         stream = common.transaction_stream(spark, f"{tmp_path}/in")
         common.drain(cards.card_bursts(stream, Ledger(spark, f"{tmp_path}/tables", 4), dt.date(2022, 10, 1), f"{tmp_path}/cp"))
-    got = Ledger(spark, f"{tmp_path}/tables").rows("bursts").collect()
+    ledger = Ledger(spark, f"{tmp_path}/tables")
+    assert ledger.state["tables"]["uses"]["closed"] == []  # later uses of a card are added to its earlier ones
+    got = ledger.rows("bursts").collect()
     assert {(r.transaction_id, r.happened_at, r.uses) for r in got} == want and len(got) == len(want) > 20
