@@ -1,7 +1,33 @@
 """Large tables are moved no more often than their results need."""
 
+import pytest
+from micro import micro_model
+
+from cardmart.plans import facts
 from cardmart.sources.ledger import Ledger
-from cardmart.sources.tables import FileSystem
+from cardmart.sources.tables import FileSystem, stored
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plans as for tables too large to be broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def _shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange " in line]
+
+
+def test_allocated_fact_moves_transactions_once(spark, no_broadcasts):
+    m = micro_model(spark)
+    side, products, covered = map(stored, (m.store_side, m.product_side, m.bridge_product_transactions))
+    moved = _shuffles(facts.fact_allocated(side, products, covered, m.run_ts))
+    assert len(moved) == 4 and not any("hashpartitioning(store_id" in line for line in moved)
 
 
 def test_a_run_writes_rows_where_they_are(spark, tmp_path):
