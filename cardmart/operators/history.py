@@ -21,19 +21,20 @@ VALID_TO = "valid_to"
 
 
 def snapshot(history: DataFrame | None, source: DataFrame, run_ts: dt.datetime,
-             compare_cols: list[str] | None = None) -> DataFrame:
+             compare_cols: list[str] | None = None, distinct_source: bool = False) -> DataFrame:
     """The history after one run at ``run_ts`` over the full current source.
 
     ``compare_cols`` (default: all source columns) decides what counts as a
     change; leaving out a load-time column keeps rows that were only
     reloaded.  Give the whole source, never a partial batch: every open
-    version missing from it is closed.
+    version missing from it is closed.  ``distinct_source`` says that no source row
+    repeats, so that the first run needs no search for copies.
     """
     ts = F.lit(run_ts).cast("timestamp")
     cols = compare_cols or source.columns
     opened = source.select("*", ts.alias(VALID_FROM), F.lit(None).cast("timestamp").alias(VALID_TO))
     if history is None:
-        return opened.distinct()
+        return opened if distinct_source else opened.distinct()
     current = history.where(F.col(VALID_TO).isNull())
     closed = history.where(F.col(VALID_TO).isNotNull())
     rows = current.withColumn("_saved", F.lit(True)).unionByName(opened.withColumn("_saved", F.lit(False)))

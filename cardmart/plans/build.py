@@ -23,7 +23,8 @@ from cardmart.sources.tables import TableStore, stored
 HISTORY = "dim_transactions_history"
 
 #: Layers written in the order of a key: looking up single ids or a batch's id range reads few files.
-KEY_ORDER = {"stage_devices": ["id"], "stage_stores": ["id"], "stage_transactions": ["id"],
+#: Staged transactions are too; they come in that order (``Model.transactions_in_order``).
+KEY_ORDER = {"stage_devices": ["id"], "stage_stores": ["id"],
              "store_performance": ["store_id"], "store_performance_allocated": ["store_id"]}
 
 #: Dimensions whose ids are declared to be filled and unique.
@@ -67,15 +68,17 @@ class Warehouse:
         run_ts = model.run_ts
         built = {}
         for name in LAYERS:
-            built[name] = self.publish(name, model.layer(name), run_ts)
+            layer = model.transactions_in_order() if name == "stage_transactions" else model.layer(name)
+            built[name] = self.publish(name, layer, run_ts)
             model.use(**{name: built[name]})
         if with_history:
-            built[HISTORY] = self.snapshot(built["dim_transactions"], run_ts)
+            built[HISTORY] = self.snapshot(built["dim_transactions"], run_ts, distinct_source=True)
         return built
 
     def snapshot(self, source: DataFrame, run_ts: dt.datetime,
-                 compare_cols: list[str] | None = None) -> DataFrame:
+                 compare_cols: list[str] | None = None, distinct_source: bool = False) -> DataFrame:
         """History run at ``run_ts`` on top of the newest history before it."""
         before = self.history.latest(HISTORY, run_stamp(run_ts))
-        versions = snapshot(self.history.read(HISTORY, before) if before else None, source, run_ts, compare_cols)
+        versions = snapshot(self.history.read(HISTORY, before) if before else None, source, run_ts, compare_cols,
+                            distinct_source)
         return self.history.write(versions, HISTORY, run_stamp(run_ts) + self.state, skip_if_done=True)

@@ -30,6 +30,15 @@ def test_allocated_fact_moves_transactions_once(spark, no_broadcasts):
     assert len(moved) == 4 and not any("hashpartitioning(store_id" in line for line in moved)
 
 
+def test_transactions_are_staged_in_order_by_one_shuffle(spark):
+    m = micro_model(spark)
+    ordered = m.transactions_in_order()
+    assert len(_shuffles(ordered)) == 1
+    ids = [r.id for r in ordered.collect()]
+    assert ids == sorted(ids)
+    assert ordered.exceptAll(m.stage_transactions).count() == m.stage_transactions.exceptAll(ordered).count() == 0
+
+
 def test_a_run_writes_rows_where_they_are(spark, tmp_path):
     run = Ledger(spark, str(tmp_path), parts=1).begin("1")
     run.replace("t", spark.range(90).repartition(3), ["id"])
